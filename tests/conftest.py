@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -78,6 +79,9 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float
                 assert y is not None and not pd.isna(y), (c, i, x, y)
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (c, i, x, y)
             else:
+                if isinstance(x, (datetime.date, pd.Timestamp)) or isinstance(y, (datetime.date, pd.Timestamp)):
+                    assert pd.Timestamp(x) == pd.Timestamp(y), (c, i, x, y)
+                    continue
                 if hasattr(x, "item"):
                     x = x.item()
                 if hasattr(y, "item"):
