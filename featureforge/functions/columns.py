@@ -57,3 +57,11 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     The right side is a global aggregate, so it is exactly one row and is broadcast.
     """
     return df.join(F.broadcast(one_row), how="inner")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (a NULL group is still a group); keys kept once."""
+    renamed = right.select(*[F.col(k).alias(f"_ff_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_ff_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_ff_r_{k}" for k in keys])

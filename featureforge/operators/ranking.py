@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureforge.functions.columns import join_null_safe
 from featureforge.session import checkpoint_root
 
 
@@ -91,6 +92,8 @@ def prefix_sums(
     axis is cut at approximate quantiles into ``buckets`` ranges; ties always share a range.
     Range totals give the offsets, a window inside each (group, range) gives the rest, so no
     task ever holds a whole group. Output columns: ``<value>_before`` (or ``<value>_upto``).
+    The per-group bounds table (one row per group) is broadcast, so groups must be few: a model,
+    a fold, a column name, not a user. NULL group keys form their own group.
     """
     g = list(group_cols)
     if not g:
@@ -99,7 +102,7 @@ def prefix_sums(
     key = -x if descending else x
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*g).agg(F.percentile_approx(key, probs, 10000).alias("_ff_bounds"))
-    based = df.join(F.broadcast(bounds), g, "left")
+    based = join_null_safe(df, F.broadcast(bounds), g, "left")
     based = based.withColumn(
         "_ff_bucket", F.size(F.filter(F.array_distinct("_ff_bounds"), lambda b: b < key))
     ).drop("_ff_bounds")
@@ -111,7 +114,7 @@ def prefix_sums(
     end = 0 if inclusive else -1
     wi = Window.partitionBy(*g, "_ff_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, end)
     suffix = "upto" if inclusive else "before"
-    out = based.join(totals, [*g, "_ff_bucket"], "left")
+    out = join_null_safe(based, totals, [*g, "_ff_bucket"], "left")
     out = out.select(
         *[c for c in df.columns],
         *[(F.col(f"_ff_o_{v}") + F.coalesce(F.sum(v).over(wi), F.lit(0))).alias(f"{v}_{suffix}") for v in value_cols],

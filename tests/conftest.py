@@ -53,6 +53,10 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if pd.api.types.is_integer_dtype(s) and pd.api.types.is_extension_array_dtype(s):
+            # Nullable integers: Spark hands these over as float64 with NaN, DuckDB as Int32 with NA.
+            s = s.astype("float64") if s.isna().any() else s.astype("int64")
+            out[c] = s
         if pd.api.types.is_float_dtype(s):
             out[c] = s.astype(float).round(9)
         elif pd.api.types.is_datetime64_any_dtype(s):
@@ -67,9 +71,19 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), f"rows {len(actual)} != {len(expected)}"
     a, e = _norm(actual), _norm(expected)
-    keys = [c for c in a.columns if not pd.api.types.is_float_dtype(a[c])] or list(a.columns)
-    a = a.sort_values(keys, na_position="first", key=lambda s: s.astype(str)).reset_index(drop=True)
-    e = e.sort_values(keys, na_position="first", key=lambda s: s.astype(str)).reset_index(drop=True)
+    keys = [c for c in a.columns if not pd.api.types.is_float_dtype(a[c])]
+    floats = [c for c in a.columns if pd.api.types.is_float_dtype(a[c])]
+
+    def order(frame: pd.DataFrame) -> pd.DataFrame:
+        tmp = frame.copy()
+        for c in keys:
+            tmp[f"__k_{c}"] = tmp[c].astype(str)
+        for c in floats:
+            tmp[f"__k_{c}"] = tmp[c].astype(float).round(6)
+        cols = [f"__k_{c}" for c in keys + floats]
+        return tmp.sort_values(cols, na_position="first").drop(columns=cols).reset_index(drop=True)
+
+    a, e = order(a), order(e)
     for c in a.columns:
         for i, (x, y) in enumerate(zip(a[c].tolist(), e[c].tolist())):
             if x is None or (isinstance(x, float) and math.isnan(x)):
