@@ -27,6 +27,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "featu
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
@@ -60,6 +62,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is an existing folder on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic rename on the session's file system; used to publish finished outputs."""
     jvm = spark.sparkContext._jvm
