@@ -63,7 +63,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else s
         elif s.dtype == object:
             out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else
-                           (tuple(v) if isinstance(v, (list, tuple)) or hasattr(v, "tolist") else v))
+                           (tuple(v.tolist()) if hasattr(v, "tolist") else tuple(v) if isinstance(v, (list, tuple)) else v))
     return out
 
 
