@@ -1,0 +1,190 @@
+"""Model-fitting jobs on Spark MLlib: feature selection, cross-validation, importances, comparisons.
+
+Models are MLlib estimators, so fitting is distributed over the rows; what reaches the driver is
+bounded by the number of features or folds (coefficients, importances, one metric row per fold).
+Missing values are filled inside each fit by MLlib's ``Imputer`` (approximate medians learned on
+the training rows only), and every evaluation runs on rows the model did not see.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from featureforge.operators import metrics as M
+from featureforge.operators import splitting as S
+from featureforge.plans.claims import SPLIT_SEED
+from featureforge.plans.housing import FEATURES, calendar_parts, cleaned
+from featureforge.plans.orders import product_name_tfidf
+from featureforge.sources.tables import CLAIM_FEATURE_NAMES, MACRO_INDICATORS, read_table
+
+CV_FOLDS = 5
+IMPORTANCE_SHARE = 0.8
+
+
+def _imputed_vector(cols: list[str], out: str = "x"):
+    from pyspark.ml.feature import Imputer, VectorAssembler
+
+    filled = [f"_f_{c}" for c in cols]
+    return [Imputer(inputCols=cols, outputCols=filled, strategy="median"),
+            VectorAssembler(inputCols=filled, outputCol=out)]
+
+
+def run_lasso_feature_selection(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataFrame:
+    """L1-penalised regression of ln(1 + price) on standardised, median-filled housing features."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.regression import LinearRegression
+
+    d = read_table(spark, data_dir, "dwellings").filter(F.col("price_doc").isNotNull())
+    d = d.select(*[F.col(c).cast("double") for c in FEATURES], F.log1p("price_doc").alias("y"))
+    stages = _imputed_vector(FEATURES, "raw") + [
+        StandardScaler(inputCol="raw", outputCol="x", withMean=True, withStd=True),
+        LinearRegression(featuresCol="x", labelCol="y", regParam=reg, elasticNetParam=1.0, standardization=False)]
+    model = Pipeline(stages=stages).fit(d)
+    coefs = [float(v) for v in model.stages[-1].coefficients.toArray()]
+    rows = [(f, c, c != 0.0) for f, c in zip(FEATURES, coefs)]
+    return spark.createDataFrame(rows, "feature string, coefficient double, kept boolean")
+
+
+def house_price_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Cleaned labelled sales with calendar parts, the day's macro indicators and size ratios."""
+    d = calendar_parts(cleaned(spark, data_dir).filter(F.col("price_doc").isNotNull()), "sale_date")
+    macro = read_table(spark, data_dir, "macro_daily").dropDuplicates(["day"])
+    # One row per calendar day: a bounded table, broadcast to the sales.
+    d = d.join(F.broadcast(macro.withColumnRenamed("day", "sale_date")), "sale_date", "left")
+    d = d.withColumns({
+        "life_ratio": F.when(F.col("full_sq") > 0, F.col("life_sq") / F.col("full_sq")),
+        "kitch_ratio": F.when(F.col("full_sq") > 0, F.col("kitch_sq") / F.col("full_sq")),
+        "floor_ratio": F.when(F.col("max_floor") > 0, F.col("floor") / F.col("max_floor")),
+        "age": F.col("year") - F.col("build_year"),
+    })
+    cols = FEATURES + ["year", "month", "weekday", "life_ratio", "kitch_ratio", "floor_ratio", "age"] + MACRO_INDICATORS
+    d = d.select("id", *[F.col(c).cast("double").alias(c) for c in cols], F.col("price_doc").alias("y"))
+    return d, cols
+
+
+def run_house_price_cv(spark: SparkSession, data_dir: str, seed: int = 5) -> DataFrame:
+    """RMSLE of a boosted-tree price model on each of five contiguous id folds, with mean and std."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.regression import GBTRegressor
+
+    d, cols = house_price_frame(spark, data_dir)
+    folded = S.contiguous_kfold(d, ["id"], CV_FOLDS).withColumn("ly", F.log1p("y")).persist()
+    scores = []
+    for k in range(CV_FOLDS):
+        train = folded.filter(F.col("fold") != k)
+        stages = _imputed_vector(cols) + [GBTRegressor(featuresCol="x", labelCol="ly", maxIter=60, maxDepth=5,
+                                                        stepSize=0.1, seed=seed)]
+        model = Pipeline(stages=stages).fit(train)
+        pred = model.transform(folded.filter(F.col("fold") == k)).select(
+            F.lit(k).alias("fold"), "y", F.expm1("prediction").alias("p"))
+        scores.append(M.rmsle(pred, "y", "p", ["fold"]))
+    folded.unpersist()
+    per = scores[0]
+    for s in scores[1:]:
+        per = per.unionByName(s)
+    per = per.select(F.col("fold").cast("int"), F.col("rows").cast("long"), "rmsle")
+    summary = per.agg(F.lit(-1).alias("fold"), F.sum("rows").cast("long").alias("rows"),
+                      F.avg("rmsle").alias("rmsle"), F.stddev_samp("rmsle").alias("std"))
+    return per.withColumn("std", F.lit(None).cast("double")).unionByName(summary)
+
+
+def _labelled_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_table(spark, data_dir, "policies").filter(F.col("target").isNotNull())
+    return p.select("id", F.col("target").cast("double").alias("label"),
+                    *[F.col(c).cast("double").alias(c) for c in CLAIM_FEATURE_NAMES])
+
+
+def run_claim_feature_importance(spark: SparkSession, data_dir: str, seed: int = 3) -> DataFrame:
+    """Random-forest importances of the claim features, ranked, with those covering 80% kept."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+
+    lab = _labelled_policies(spark, data_dir)
+    stages = _imputed_vector(CLAIM_FEATURE_NAMES) + [
+        RandomForestClassifier(featuresCol="x", labelCol="label", numTrees=100, maxDepth=8, seed=seed)]
+    model = Pipeline(stages=stages).fit(lab)
+    imp = [float(v) for v in model.stages[-1].featureImportances.toArray()]
+    total = sum(imp) or 1.0
+    rows = [(f, v / total) for f, v in zip(CLAIM_FEATURE_NAMES, imp)]
+    df = spark.createDataFrame(rows, "feature string, importance double")
+    # 33 rows, one per feature: a global window over them is trivial.
+    w = Window.orderBy(F.desc("importance"), "feature")
+    before = F.coalesce(F.sum("importance").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return df.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"),
+                     (before < IMPORTANCE_SHARE).alias("kept"))
+
+
+def _families():
+    from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
+                                           LogisticRegression, NaiveBayes, RandomForestClassifier)
+    from pyspark.ml.feature import MinMaxScaler, StandardScaler
+
+    return {
+        "logistic_regression": ([StandardScaler(inputCol="x", outputCol="z")],
+                                LogisticRegression(featuresCol="z", labelCol="label", regParam=0.01)),
+        "decision_tree": ([], DecisionTreeClassifier(featuresCol="x", labelCol="label", maxDepth=6, seed=1)),
+        "random_forest": ([], RandomForestClassifier(featuresCol="x", labelCol="label", numTrees=60, maxDepth=8,
+                                                     seed=1)),
+        "boosted_trees": ([], GBTClassifier(featuresCol="x", labelCol="label", maxIter=40, maxDepth=4, seed=1)),
+        "naive_bayes": ([MinMaxScaler(inputCol="x", outputCol="z")],
+                        NaiveBayes(featuresCol="z", labelCol="label", modelType="multinomial")),
+        "linear_svm": ([StandardScaler(inputCol="x", outputCol="z")],
+                       LinearSVC(featuresCol="z", labelCol="label", regParam=0.01)),
+    }
+
+
+def run_claim_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation Gini, fit time and training rows of several classifier families on one split."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    lab = _labelled_policies(spark, data_dir)
+    split = S.stratified_split(lab.select("id", "label"), "id", "label", 8, SPLIT_SEED).select("id", "split")
+    data = lab.join(split, "id").persist()
+    train, valid = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid")
+    n_train = train.count()
+    results = []
+    for name, (prep, model) in _families().items():
+        t0 = time.perf_counter()
+        fitted = Pipeline(stages=_imputed_vector(CLAIM_FEATURE_NAMES) + prep + [model]).fit(train)
+        secs = time.perf_counter() - t0
+        scored = fitted.transform(valid)
+        col = "probability" if "probability" in scored.columns else "rawPrediction"
+        s = scored.select("label", vector_to_array(col)[1].alias("score"))
+        g = M.auc_table(s.withColumn("_m", F.lit(name)), ["_m"], "label", "score")
+        results.append(g.select(F.col("_m").alias("family"), "gini", F.lit(secs).alias("fit_seconds"),
+                                F.lit(n_train).cast("long").alias("rows")))
+    data.unpersist()
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def run_product_name_components(spark: SparkSession, data_dir: str, k: int = 5, vocab: int = 500) -> DataFrame:
+    """First k principal components of product-name TF-IDF over the ``vocab`` most common terms."""
+    from pyspark.ml.feature import PCA
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    w = product_name_tfidf(read_table(spark, data_dir, "products"))
+    top = w.groupBy("term").agg(F.count(F.lit(1)).alias("df")).orderBy(F.desc("df"), "term").limit(vocab)
+    top = top.withColumn("ix", (F.row_number().over(Window.orderBy(F.desc("df"), "term")) - 1).cast("int"))
+    # ``top`` has at most ``vocab`` rows, so it is broadcast into the term weights.
+    kept = w.join(F.broadcast(top.select("term", "ix")), "term")
+    per = kept.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("ix", "weight"))).alias("e"))
+    size = top.count()
+
+    @F.udf(VectorUDT())
+    def to_vector(entries):
+        return SparseVector(size, [e["ix"] for e in entries], [e["weight"] for e in entries])
+
+    products = read_table(spark, data_dir, "products", ["product_id"]).distinct()
+    vecs = products.join(per, "product_id", "left").select(
+        "product_id", to_vector(F.coalesce("e", F.array().cast("array<struct<ix:int,weight:double>>"))).alias("v"))
+    model = PCA(k=min(k, max(size, 1)), inputCol="v", outputCol="pc").fit(vecs)
+    return model.transform(vecs).select("product_id", vector_to_array("pc").alias("components"))
