@@ -39,7 +39,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_missing_codes(df: DataFrame) -> DataFrame:
     """Feature value -1 means missing: it becomes NULL, types unchanged."""
     types = dict(df.dtypes)
-    return df.withColumns({c: F.when(F.col(c) != -1, F.col(c)).cast(types[c]) for c in CLAIM_FEATURE_NAMES})
+    return df.withColumns({c: F.when(F.col(c) != -1, F.col(c)).cast(types[c]) for c in CLAIM_FEATURE_NAMES
+                           if c in types})
 
 
 def write_claims_prepare(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
