@@ -259,6 +259,17 @@ def normalization_accuracy(normalized: DataFrame) -> DataFrame:
         .withColumn("accuracy", F.col("correct") / F.col("tokens"))
 
 
+def run_normalization_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of both normalisers per class and method (dictionary, rule, unchanged)."""
+    t = tokens(spark, data_dir)
+    by_class = normalization_accuracy(_normalize(t, S.by_class, by_class_scope=True))
+    by_pattern = normalization_accuracy(
+        _normalize(t, lambda _cls, text: S.by_pattern(text), by_class_scope=False))
+    cols = ["normalizer", "class", "method", "tokens", "correct", "accuracy"]
+    return by_class.withColumn("normalizer", F.lit("by_class")).select(*cols).unionByName(
+        by_pattern.withColumn("normalizer", F.lit("by_pattern")).select(*cols))
+
+
 def fit_token_class_model(features: DataFrame, labels: DataFrame, seed: int = 7, trees: int = 60, depth: int = 12):
     """Random forest of the token class on the context features of training sentences.
 
@@ -303,3 +314,9 @@ def token_class_accuracy(predicted: DataFrame, t: DataFrame) -> DataFrame:
     return j.groupBy("class").agg(F.count(F.lit(1)).alias("tokens"),
                                   F.count_if(F.col("predicted") == F.col("class")).alias("correct")) \
         .withColumn("accuracy", F.col("correct") / F.col("tokens"))
+
+
+def run_token_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per true class of the held-out tokens: tokens, correct class predictions and accuracy."""
+    t = tokens(spark, data_dir)
+    return token_class_accuracy(run_token_class_model(spark, data_dir), t)

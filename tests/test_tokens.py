@@ -112,3 +112,29 @@ def test_token_class_model_beats_majority_class(spark):
     overall = acc["correct"].sum() / acc["tokens"].sum()
     majority = acc["tokens"].max() / acc["tokens"].sum()
     assert overall > majority
+
+
+def test_normalization_accuracy_counts_held_out_hits(spark):
+    folder = data_dir()
+    acc = T.run_normalization_accuracy(spark, folder).toPandas()
+    assert set(acc["normalizer"]) == {"by_class", "by_pattern"}
+    for name, run in (("by_class", T.run_normalize_by_class), ("by_pattern", T.run_normalize_by_pattern)):
+        out = run(spark, folder).filter("split = 'test'").toPandas()
+        hit = out["predicted"] == out["after"]
+        want = out.assign(hit=hit).groupby(["class", "method"], dropna=False)["hit"].agg(["size", "sum"])
+        got = acc[acc["normalizer"] == name].set_index(["class", "method"])
+        assert len(got) == len(want)
+        for key, row in want.iterrows():
+            g = got.loc[key]
+            assert g["tokens"] == row["size"] and g["correct"] == row["sum"]
+            assert abs(g["accuracy"] - row["sum"] / row["size"]) < 1e-12
+
+
+def test_token_class_accuracy_covers_every_held_out_token(spark):
+    folder = data_dir()
+    t = T.tokens(spark, folder)
+    acc = T.run_token_class_accuracy(spark, folder).toPandas()
+    assert acc["tokens"].sum() == t.filter(T.is_test_sentence(t.sentence_id)).count()
+    assert (acc["correct"] <= acc["tokens"]).all()
+    labelled = acc[acc["class"].notna()]
+    assert labelled["correct"].sum() / labelled["tokens"].sum() > labelled["tokens"].max() / labelled["tokens"].sum()
