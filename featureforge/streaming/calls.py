@@ -117,6 +117,46 @@ QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY received_at) = 1
 """
 
 
+def rejection_reason(lat: str = "lat") -> F.Column:
+    """Why a row failed :func:`valid_coordinates`."""
+    return F.when(F.col(lat).isNull(), "missing latitude").when(F.col(lat) == 0, "zero latitude") \
+        .otherwise("latitude out of range")
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Quarantined calls with the micro-batch that set them aside and the reason."""
+    cols = [*CALL_COLUMNS, "batch", "reason"]
+    if not path_is_dir(spark, quarantine_dir):
+        return spark.createDataFrame([], SCHEMAS["dispatch_calls"]).select(
+            *CALL_COLUMNS, F.lit(None).cast("long").alias("batch"), F.lit(None).cast("string").alias("reason"))
+    q = spark.read.parquet(quarantine_dir)
+    return q.select(*CALL_COLUMNS, F.col("batch").cast("long"), rejection_reason().alias("reason")).select(*cols)
+
+
+def run_call_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls the ingest stream set aside for impossible coordinates (one row per call id).
+
+    Runs the same restartable ingest as :func:`run_ingest_call_stream` (a finished run only
+    catches up on new files) and returns its quarantine output.
+    """
+    root = _work(spark, "call_ingest", data_dir)
+    q = start_call_ingest(spark, table_path(data_dir, "dispatch_calls"), f"{root}/calls", f"{root}/quarantine",
+                          f"{root}/checkpoint")
+    q.awaitTermination()
+    return read_quarantine(spark, f"{root}/quarantine")
+
+
+# The quarantine without its run-dependent batch number: the first arrival of each call id whose
+# latitude is missing, zero or outside -90..90.
+CALL_QUARANTINE_SQL = """
+SELECT call_id, lat, lng, zip, title, time_stamp, twp, addr,
+       CASE WHEN lat IS NULL THEN 'missing latitude' WHEN lat = 0 THEN 'zero latitude'
+            ELSE 'latitude out of range' END AS reason
+FROM (SELECT * FROM dispatch_calls QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY received_at) = 1)
+WHERE NOT coalesce(lat <> 0 AND lat BETWEEN -90 AND 90, false)
+"""
+
+
 def run_hourly_call_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the call table into hourly per-type counts (restartable) and return the latest counts."""
     root = _work(spark, "hourly_call_counts", data_dir)

@@ -84,8 +84,9 @@ def test_ingest_survives_restarts(spark):
     actual = S.read_call_table(spark, table).toPandas()
     expected = duck(folder).sql(S.INGEST_CALL_STREAM_SQL).df()
     assert_frames_match(actual, expected)
-    bad = spark.read.parquet(quarantine)
+    bad = S.read_quarantine(spark, quarantine)
     assert bad.filter(S.valid_coordinates()).count() == 0
+    assert_frames_match(bad.drop("batch").toPandas(), duck(folder).sql(S.CALL_QUARANTINE_SQL).df())
 
 
 def test_hourly_counts_survive_restarts(spark):
@@ -100,3 +101,13 @@ def test_hourly_counts_survive_restarts(spark):
     actual = S.read_hourly_call_counts(spark, updates).toPandas()
     expected = duck(folder).sql(S.HOURLY_CALL_COUNTS_STREAM_SQL).df()
     assert_frames_match(actual, expected)
+
+
+@pytest.mark.parametrize("where", ["regular", "odd"])
+def test_quarantine_holds_the_rejected_calls(spark, where):
+    folder = data_dir() if where == "regular" else odd_dir()
+    if folder is None:
+        pytest.skip("no odd tables next to the test data")
+    out = S.run_call_quarantine(spark, folder)
+    assert out.filter(F.col("batch").isNull() | (F.col("batch") < 0)).count() == 0
+    assert_frames_match(out.drop("batch").toPandas(), duck(folder).sql(S.CALL_QUARANTINE_SQL).df())
