@@ -124,3 +124,15 @@ def collinear_pairs(long_corr: DataFrame, threshold: float, upper: float = 0.999
     """Unordered pairs (col_a < col_b) with threshold < |r| < upper."""
     return long_corr.filter((F.col("col_a") < F.col("col_b")) & (F.abs("r") > threshold) & (F.abs("r") < upper)) \
         .select("col_a", "col_b", "r")
+
+
+def drop_sparse_columns(df: DataFrame, cols: Sequence[str], limit: float,
+                        keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Drop columns whose missing share exceeds ``limit``, except those in ``keep``.
+
+    One aggregation computes every share; only one number per column reaches the driver.
+    Returns the narrowed frame and the dropped column names.
+    """
+    shares = df.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in cols]).first()
+    dropped = [c for c in cols if c not in keep and shares[c] is not None and shares[c] > limit]
+    return df.drop(*dropped), dropped

@@ -14,6 +14,7 @@ import pytest
 from featureforge.functions import parsing as P
 from featureforge.operators import encoding as E
 from featureforge.operators import grouping as G
+from featureforge.operators import profiling as D
 
 
 def _rows(df, order):
@@ -189,3 +190,28 @@ def test_one_hot_and_target_statistics(spark):
     assert math.isclose(enc[1], math.sqrt(2.0))
     assert enc[2] is None  # only level "a" has two labelled rows, so the std of level stds is undefined
 
+
+
+def test_pairwise_products_and_polynomials(spark):
+    df = spark.createDataFrame([(1, 0.0, 10.0, 2.0), (2, 2.0, 20.0, None), (3, 4.0, 20.0, 1.0)],
+                               "id int, a double, b double, c double")
+    out = {r["id"]: r for r in E.pairwise_products(df, ["a", "b", "c"]).collect()}
+    scaled = {"a": {1: 0.0, 2: 0.5, 3: 1.0}, "b": {1: 0.0, 2: 1.0, 3: 1.0}, "c": {1: 1.0, 2: None, 3: 0.0}}
+    for i in (1, 2, 3):
+        for x, y in (("a", "b"), ("a", "c"), ("b", "c")):
+            want = None if scaled[x][i] is None or scaled[y][i] is None else scaled[x][i] * scaled[y][i]
+            assert out[i][f"{x}_x_{y}"] == want, (i, x, y)
+    poly = E.polynomial_features(df, ["a", "b"], 3)
+    assert poly.columns[4:] == ["a*a", "a*b", "b*b", "a*a*a", "a*a*b", "a*b*b", "b*b*b"]
+    r = {row["id"]: row for row in poly.collect()}[3]
+    assert (r["a*a*b"], r["b*b*b"]) == (320.0, 8000.0)
+
+
+def test_drop_sparse_columns_keeps_protected(spark):
+    df = spark.createDataFrame([(1, None, None, 1.0), (2, None, 3.0, None), (3, 1.0, None, 2.0), (4, None, 5.0, 1.0)],
+                               "id int, mostly_missing double, half double, protected double")
+    narrowed, dropped = D.drop_sparse_columns(df, ["mostly_missing", "half", "protected"], 0.5, keep=["protected"])
+    assert dropped == ["mostly_missing"]
+    assert narrowed.columns == ["id", "half", "protected"]
+    _, none = D.drop_sparse_columns(df, ["half"], 0.5)
+    assert none == []
