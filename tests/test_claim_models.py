@@ -93,6 +93,17 @@ def test_model_comparison_reports_every_family(spark):
     assert (out["fit_seconds"] >= 0).all() and out["rows"].nunique() == 1
 
 
+def test_discriminant_and_stumps_use_the_comparison_split(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], SMALL)
+    out = CM.run_claim_discriminant_and_stumps(spark, folder, rounds=10).toPandas()
+    assert sorted(out["family"]) == ["adaboost_stumps", "linear_discriminant"]
+    assert out["gini"].dropna().between(-1, 1).all() and (out["fit_seconds"] >= 0).all()
+    train, valid, _ = CM._comparison_split(spark, folder)
+    assert set(out["rows"]) == {train.count()}
+    train.unpersist()
+    valid.unpersist()
+
+
 def test_projection_components_are_uncorrelated(spark):
     out = CM.run_claim_projection_features(spark, data_dir()).toPandas()
     pca = out[[f"pca_{i}" for i in range(1, 6)]].to_numpy()
