@@ -154,3 +154,28 @@ def inverse_residual(p: str | Column, size: str | Column, base: float) -> Column
     """Prediction back on the original scale: (p + base) * size."""
     return (col_(p) + F.lit(base)) * col_(size)
 
+
+
+def composite_key(cols: list[str | Column], sep: str = "_", digits: int | None = None) -> Column:
+    """Values joined by ``sep`` into one key; numbers first rounded half-even to ``digits`` if given.
+
+    NULL parts are skipped, as ``concat_ws`` does.
+    """
+    parts = [F.bround(col_(c), digits) if digits is not None else col_(c) for c in cols]
+    return F.concat_ws(sep, *[p.cast("string") for p in parts])
+
+
+def delimited_list(c: str | Column, sep: str = ",") -> Column:
+    """Delimited text as an array of trimmed, non-empty pieces; an empty array for NULL or blank."""
+    pieces = F.transform(F.split(F.coalesce(col_(c).cast("string"), F.lit("")), sep, -1), lambda p: F.trim(p))
+    return F.filter(pieces, lambda p: p != "")
+
+
+def calendar_features(ts: str | Column) -> dict[str, Column]:
+    """Year, month, day, hour, ISO week, weekday (Monday = 0), weekday name and quarter label (YYYYQn)."""
+    t = col_(ts)
+    return {
+        "year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t), "hour": F.hour(t),
+        "iso_week": F.weekofyear(t), "weekday": F.weekday(t), "weekday_name": F.date_format(t, "EEEE"),
+        "quarter": F.concat(F.year(t).cast("string"), F.lit("Q"), F.quarter(t).cast("string")),
+    }

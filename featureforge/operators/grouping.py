@@ -103,3 +103,51 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     """Cumulative sum of ``col`` per entity in ``order``; NULL on rows where ``col`` is NULL."""
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(name or f"{col}_cumsum", F.when(F.col(col).isNotNull(), F.sum(col).over(w)))
+
+
+def select_by_role(df: DataFrame, dtype: str | None = None, prefix: str | None = None,
+                   contains: str | None = None, exclude: Sequence[str] = ()) -> list[str]:
+    """Column names matching a type (``simpleString``, e.g. ``int``), a prefix and a substring.
+
+    Reads the schema only; every given condition must hold and ``exclude`` names are left out.
+    """
+    out = []
+    for f in df.schema.fields:
+        if f.name in exclude:
+            continue
+        if dtype is not None and f.dataType.simpleString() != dtype:
+            continue
+        if prefix is not None and not f.name.startswith(prefix):
+            continue
+        if contains is not None and contains not in f.name:
+            continue
+        out.append(f.name)
+    return out
+
+
+def frequency_table(df: DataFrame, keys: Sequence[str], share: bool = True) -> DataFrame:
+    """Rows per combination of ``keys`` (NULL is a value), with the share of all rows if asked."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    if not share:
+        return counts
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(F.broadcast(total), how="inner") \
+        .withColumn("share", F.col("count") / F.col("_total")).drop("_total")
+
+
+def flag_group_max(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
+    """Mark the rows holding the largest ``col`` of their group (ties all marked; NULL never)."""
+    top = F.max(col).over(Window.partitionBy(*keys))
+    return df.withColumn(name or f"is_max_{col}", F.coalesce(F.col(col) == top, F.lit(False)))
+
+
+def top_k_breakdown(df: DataFrame, entity: str, by: str, measure: str, k: int) -> DataFrame:
+    """Totals of ``measure`` per (entity, by) for the k entities with the largest overall total.
+
+    Entity totals are aggregated first; the top k (ties by entity) are a bounded take-ordered set
+    that filters the rows through a semi join before the second aggregation.
+    """
+    totals = df.filter(F.col(entity).isNotNull()).groupBy(entity).agg(F.sum(measure).alias("_total"))
+    top = totals.orderBy(F.desc_nulls_last("_total"), F.col(entity)).limit(k).select(entity)
+    kept = df.join(F.broadcast(top), entity, "left_semi")
+    return kept.groupBy(entity, by).agg(F.sum(measure).alias(measure))

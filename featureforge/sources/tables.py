@@ -99,3 +99,20 @@ def read_csv_table(
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
     return df.select(*columns) if columns else df
+
+
+def read_prediction_set(spark: SparkSession, folder: str, id_col: str = "id", score_col: str = "score") -> DataFrame:
+    """A folder of headed ``(id, score)`` CSV files as one column per model, named by file stem.
+
+    One scan reads every file; the source file of each row comes from the ``_metadata`` column.
+    The model names come from the file listing (one per file), which fixes the pivot columns
+    without a pass over the data. Ids missing from a file get NULL in that model's column.
+    """
+    from pyspark.sql import functions as F
+
+    schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField(score_col, T.DoubleType())])
+    raw = spark.read.option("header", "true").schema(schema).csv(folder)
+    names = sorted({f.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0] for f in raw.inputFiles()})
+    model = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
+    tagged = raw.select(id_col, score_col, model.alias("_model"))
+    return tagged.groupBy(id_col).pivot("_model", names).agg(F.first(score_col))

@@ -215,3 +215,59 @@ def test_drop_sparse_columns_keeps_protected(spark):
     assert narrowed.columns == ["id", "half", "protected"]
     _, none = D.drop_sparse_columns(df, ["half"], 0.5)
     assert none == []
+
+
+def test_role_selection_frequencies_and_group_max(spark):
+    df = spark.createDataFrame([(1, "a", 1.0, 3), (1, "b", 2.0, 3), (2, "a", None, 1), (2, None, 5.0, 1)],
+                               "user_id int, ps_car_cat string, ps_reg double, n_items int")
+    assert G.select_by_role(df, dtype="int") == ["user_id", "n_items"]
+    assert G.select_by_role(df, prefix="ps_", exclude=["ps_reg"]) == ["ps_car_cat"]
+    assert G.select_by_role(df, contains="cat") == ["ps_car_cat"]
+    freq = G.frequency_table(df, ["ps_car_cat"])
+    assert _rows(freq, ["ps_car_cat"]) == [(None, 1, 0.25), ("a", 2, 0.5), ("b", 1, 0.25)]
+    flagged = G.flag_group_max(df, ["user_id"], "n_items")
+    assert all(r["is_max_n_items"] for r in flagged.collect())
+    flagged = G.flag_group_max(df, ["user_id"], "ps_reg")
+    assert _rows(flagged.select("user_id", "ps_reg", "is_max_ps_reg"), ["user_id", "ps_reg"]) == [
+        (1, 1.0, False), (1, 2.0, True), (2, None, False), (2, 5.0, True)]
+
+
+def test_top_k_breakdown_splits_the_top_totals(spark):
+    rows = [("Wii", "NA", 10.0), ("Wii", "EU", 5.0), ("DS", "NA", 7.0), ("DS", "JP", 7.0), ("PS", "EU", 13.0),
+            ("GB", "JP", 1.0), (None, "NA", 100.0)]
+    df = spark.createDataFrame(rows, "platform string, region string, sales double")
+    out = G.top_k_breakdown(df, "platform", "region", "sales", 2)
+    # Totals: Wii 15, DS 14, PS 13, GB 1; a NULL platform is not an entity.
+    assert _rows(out, ["platform", "region"]) == [("DS", "JP", 7.0), ("DS", "NA", 7.0), ("Wii", "EU", 5.0),
+                                                  ("Wii", "NA", 10.0)]
+
+
+def test_keys_lists_and_calendar(spark):
+    df = spark.createDataFrame([(1, 2.345, "ai, ml,,robotics ", datetime.datetime(2016, 1, 3, 14, 5)),
+                                (2, None, None, datetime.datetime(2015, 7, 1, 0, 0))],
+                               "i int, x double, tags string, t timestamp")
+    cal = P.calendar_features("t")
+    out = df.select("i", P.composite_key(["i", "x"], "_", 1).alias("k"),
+                    P.delimited_list("tags").alias("tags"), *[v.alias(k) for k, v in cal.items()])
+    r = {row["i"]: row for row in out.collect()}
+    assert r[1]["k"] == "1_2.3" and r[2]["k"] == "2"
+    assert r[1]["tags"] == ["ai", "ml", "robotics"] and r[2]["tags"] == []
+    assert (r[1]["year"], r[1]["month"], r[1]["day"], r[1]["hour"]) == (2016, 1, 3, 14)
+    assert (r[1]["iso_week"], r[1]["weekday"], r[1]["weekday_name"], r[1]["quarter"]) == (53, 6, "Sunday", "2016Q1")
+    assert (r[2]["weekday"], r[2]["weekday_name"], r[2]["quarter"]) == (2, "Wednesday", "2015Q3")
+
+
+def test_prediction_set_pivots_one_column_per_file(spark):
+    import os
+    import tempfile
+
+    from featureforge.sources.tables import read_prediction_set
+
+    folder = tempfile.mkdtemp(prefix="ff-preds-")
+    files = {"xgb_fold.csv": [(1, 0.1), (2, 0.2), (3, 0.3)], "lgb.v2.csv": [(1, 0.5), (3, 0.7)], "nn.csv": []}
+    for name, rows in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("id,target\n" + "".join(f"{i},{s}\n" for i, s in rows))
+    out = read_prediction_set(spark, folder, score_col="target")
+    assert out.columns == ["id", "lgb.v2", "nn", "xgb_fold"]
+    assert _rows(out, ["id"]) == [(1, 0.5, None, 0.1), (2, None, None, 0.2), (3, 0.7, None, 0.3)]
