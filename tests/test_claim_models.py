@@ -127,7 +127,7 @@ def test_hidden_layer_expressions_reproduce_the_network(spark):
     layers = [3, 5, 4, 2]
     model = MultilayerPerceptronClassifier(featuresCol="x", layers=layers, maxIter=50, seed=1).fit(df)
     w = model.weights.toArray()
-    rows = df
+    rows = model.transform(df)
     for layer in mlp_hidden_layers(w.tolist(), layers, ["a", "b", "c"]):
         rows = rows.select("*", *layer)
     hidden = rows.select("probability", "_h1_0", "_h1_1", "_h1_2", "_h1_3").toPandas()
