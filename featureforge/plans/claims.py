@@ -13,7 +13,7 @@ from featureforge.functions.columns import attach_one_row
 from featureforge.operators import encoding as E
 from featureforge.operators import metrics as M
 from featureforge.operators import splitting as S
-from featureforge.session import delete_path, path_exists, rename_path, work_path
+from featureforge.session import path_exists, rename_path, work_path
 from featureforge.sources.tables import CLAIM_FEATURE_NAMES, read_table
 
 MODELS = ["gbm_a", "gbm_b", "logit_l2", "forest", "net_1"]
@@ -486,16 +486,15 @@ def blend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_csv_atomically(spark: SparkSession, df: DataFrame, path: str, run_id: str) -> str:
     """Write a headed CSV folder for this run, then publish it under ``path`` by rename.
 
-    The previous output is moved aside before the rename and removed afterwards, so readers see
-    either the old or the new complete output, never a half-written one.
+    A previous output is moved aside to ``<path>.retired-<run_id>`` and kept (it was not made by
+    this run, so clearing it is left to the owner of the folder); readers see either the old or
+    the new complete output, never a half-written one.
     """
     staging = f"{path}.staging-{run_id}"
     df.write.mode("overwrite").option("header", "true").csv(staging)
     if path_exists(spark, path):
-        retired = f"{path}.retired-{run_id}"
-        rename_path(spark, path, retired)
+        rename_path(spark, path, f"{path}.retired-{run_id}")
         rename_path(spark, staging, path)
-        delete_path(spark, retired)
     else:
         rename_path(spark, staging, path)
     return path
