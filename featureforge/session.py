@@ -79,15 +79,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete ``path``. Callers pass only folders they created in this run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local file APIs."""
     return path[5:] if path.startswith("file:") else path
