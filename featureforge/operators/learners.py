@@ -126,3 +126,23 @@ def logit(c: Column, eps: float = 1e-6) -> Column:
 
 def std_or_one(x: float | None) -> float:
     return x if x is not None and not math.isnan(x) and x > 0 else 1.0
+
+
+def stacking_pipeline(estimators: Sequence, features: Sequence[str], prefix: str = "stage"):
+    """A Pipeline in which each estimator also sees the predictions of the ones before it.
+
+    Stage i assembles ``features`` plus ``<prefix>_0 .. <prefix>_{i-1}`` into its own vector and
+    writes its prediction to ``<prefix>_i``; the last stage's prediction is the model output.
+    Every fit is an MLlib fit over the rows; the predictions are in-sample, as in a stacking
+    estimator chain.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    stages, previous = [], []
+    for i, est in enumerate(estimators):
+        vec = f"_{prefix}_x{i}"
+        stages.append(VectorAssembler(inputCols=list(features) + previous, outputCol=vec, handleInvalid="keep"))
+        stages.append(est.copy().setFeaturesCol(vec).setPredictionCol(f"{prefix}_{i}"))
+        previous.append(f"{prefix}_{i}")
+    return Pipeline(stages=stages)
