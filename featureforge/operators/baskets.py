@@ -27,8 +27,12 @@ LINE_COLS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 
 
 def distinct_orders(baskets: DataFrame) -> DataFrame:
-    """One row per order_id: re-deliveries are exact copies, so a hash distinct removes them."""
-    return baskets.select(*ORDER_COLS).distinct()
+    """One row per order_id: re-deliveries are exact copies, so a distinct removes them.
+
+    Partitioning by order_id first serves both the distinct (its keys include order_id) and the
+    join of lines to orders, so the orders are shuffled once.
+    """
+    return baskets.select(*ORDER_COLS).repartition("order_id").distinct()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -184,8 +188,10 @@ def user_product_features(orders: DataFrame, hist: DataFrame) -> DataFrame:
         F.avg("order_dow").alias("mean_dow"),
     )
     n = prior_orders(orders).groupBy("user_id").agg(F.count(F.lit(1)).alias("user_orders"))
-    items = up.groupBy("user_id").agg(F.sum("n").alias("user_items"))
-    out = up.join(n.join(items, "user_id"), "user_id")
+    # The user's item total from the aggregated pairs (a user's group is their distinct products),
+    # so the line history is read and aggregated once.
+    up = up.withColumn("user_items", F.sum("n").over(Window.partitionBy("user_id")))
+    out = up.join(n, "user_id")
     return out.select(
         "user_id", "product_id", F.col("n").cast("long").alias("n"), "first_order", "last_order",
         safe_div("n", "user_orders").alias("order_rate"),
