@@ -6,4 +6,13 @@ expressions live in ``functions``, readers and writers in ``sources``, stream in
 ``streaming`` and the end-to-end jobs over concrete tables in ``plans``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python-side steps (pandas UDFs, applyInPandas kernels) call helpers of this package. Pickling
+# the package's functions by value ships them with each task, so executors run them without
+# having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
