@@ -177,6 +177,8 @@ def test_one_hot_and_target_statistics(spark):
                                   "x0 string, y double")
     levels = E.fit_one_hot(train, "x0")
     assert levels == ["a", "b", "c"]
+    with pytest.raises(ValueError):
+        E.fit_one_hot(train, "x0", max_levels=2)
     rows = spark.createDataFrame([(1, "a"), (2, "z"), (3, None)], "id int, x0 string")
     hot = E.one_hot(rows, "x0", levels)
     assert _rows(hot, ["id"]) == [(1, "a", 1, 0, 0), (2, "z", 0, 0, 0), (3, None, 0, 0, 0)]
