@@ -426,7 +426,10 @@ def expected_f1_choice(scored: DataFrame, score_col: str = "order_rate") -> Data
         rows = [best_expected_f1(list(x)) for x in ps]
         return pd.DataFrame(rows, columns=["k", "with_none", "expected_f1"])
 
-    grouped = scored.groupBy("order_id").agg(
+    # The per-order search is CPU-bound Python on little data: a fixed partition count keeps it
+    # spread over tasks (AQE would coalesce the small grouped input into very few).
+    parts = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = scored.repartition(parts, "order_id").groupBy("order_id").agg(
         F.sort_array(F.collect_list(F.struct((-F.col(score_col)).alias("neg"), F.col("product_id").alias("pid"))))
         .alias("ranked"))
     probs = F.transform("ranked", lambda s: -s["neg"])
