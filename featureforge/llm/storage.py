@@ -3,12 +3,18 @@
 A result that several later steps read is written once as Parquet below the folder named by
 ``spark.checkpoint.dir``. That cuts the lineage, survives the loss of executors, and gives the
 planner the true size of the table when it chooses a join strategy.
+
+Files in formats that Spark does not write (token files, web archives) are written by the tasks
+themselves. Each attempt of a task writes files of its own and returns their paths; the table of
+these paths is stored, so the files of failed attempts are never read.
 """
 
 from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from featureforge.session import work_path
@@ -24,3 +30,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(path)
+
+
+def create_file(path: str) -> pa.NativeFile:
+    """Open a new file in the shared work folder for writing, from any task."""
+    system, place = _located(path)
+    system.create_dir(place.rsplit("/", 1)[0], recursive=True)
+    return system.open_output_stream(place)
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading from front to back."""
+    system, place = _located(path)
+    return system.open_input_stream(place)

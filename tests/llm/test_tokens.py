@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from featureforge.llm import token_files
 from featureforge.llm.packing import pack_documents
+from featureforge.llm.token_files import decode_numbers, encode_numbers, read_token_files, write_token_files
 from featureforge.llm.tokenizing import WordCachingEncoder, tokenizer_path
 
 
@@ -71,3 +73,36 @@ def test_packing_of_empty_tables_and_repeated_ids(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     assert sorted((r["id"] or 0, r["doc_tokens"]) for r in pack_documents(docs, path).collect()) == [(0, 3), (1, 1), (1, 1)]
     assert pack_documents(docs.limit(0), path).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 4, 5, 1000])
+def test_numbers_of_every_width_come_back(count):
+    rng = np.random.default_rng(count)
+    numbers = (rng.integers(0, 1 << 32, count) >> rng.integers(0, 32, count)).astype(np.uint32)
+    control, data = encode_numbers(numbers)
+    assert len(control) == -(-count // 4)
+    assert decode_numbers(control, data, count).tolist() == numbers.tolist()
+
+
+@pytest.mark.parametrize("block_ids", [50, 1 << 18])
+def test_token_files_hold_all_documents_in_order(spark, monkeypatch, block_ids):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", block_ids)
+    texts = odd_texts()
+    rng = random.Random(1)
+    rows = [(i * 7, t, "clash") for i, t in enumerate(texts)] + [(None, "no id", "clash"), (7, "again", "clash")]
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
+    folder, files = write_token_files(docs, tokenizer_path("word_bpe_49k.json"))
+    found = sorted((r["start"], r["id"], r["ids"], r["n_tokens"], r["ids_crc32"]) for r in read_token_files(folder, files, True).collect())
+    assert [r[1] for r in found] == sorted((i for i, _, _ in rows), key=lambda i: -1 if i is None else i)
+    at = 0
+    for start, _, ids, n, crc in found:
+        assert (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) == (at, n, crc)
+        at += n
+    expected = sorted(zip([i for i, _, _ in rows], reference_ids("word_bpe_49k.json", [t for _, t, _ in rows], 1)), key=str)
+    assert sorted(((i, ids) for _, i, ids, _, _ in found), key=str) == expected
+
+
+def test_token_files_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert read_token_files(*write_token_files(docs, tokenizer_path("word_bpe_49k.json"))).collect() == []
