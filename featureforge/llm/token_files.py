@@ -180,8 +180,9 @@ def read_token_files(folder: str, files: DataFrame, with_ids: bool = False) -> D
         columns = list(zip(*rows))
         names = ["id", "start", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
         values = [pa.array(c, pa.int64()) for c in columns[:4]]
-        return pa.RecordBatch.from_arrays(
-            values + [pa.array([x.astype(np.int32) for x in columns[4]], pa.list_(pa.int32()))] * with_ids, names)
+        if with_ids:
+            values.append(pa.array([x.astype(np.int32) for x in columns[4]], pa.list_(pa.int32())))
+        return pa.RecordBatch.from_arrays(values, names)
 
     def documents(path: str, at: int, token_of: np.ndarray) -> Iterator[tuple]:
         parts = []

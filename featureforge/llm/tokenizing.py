@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Sequence
+from string import punctuation
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: A space followed by white space or the end: there a tokenizer that keeps spaces may join them.
@@ -18,49 +19,77 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _WordIds(dict):
+    """Ids of single words, looked up or else encoded once.
+
+    A line end within a word cuts it in two. A word of Latin letters goes straight to the tokenizer's merge model, and punctuation behind it
+    is encoded apart, as the tokenizer itself splits the two. Any other word takes the full way.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, lead: str, at_start: _WordIds | None = None):
+        super().__init__()
+        self.at_start = self if at_start is None else at_start
+        self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
+        self.lowers = self.full("A") == self.full("a")
+        spelled = {c: "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))) for c in range(33, 256)}
+        self.spelling = {c: part for c, part in spelled.items() if part}
+        self.spelled_lead = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(lead + "a"))[:-1]
+        self.line_end, self.tails = self.full("\n"), {}
+
+    def full(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        before, line_end, after = word.partition("\n")
+        if line_end and after[:1].strip():
+            return self[before] + self.line_end + self.at_start[after]
+        letters = word.rstrip(punctuation)
+        if not letters.isalpha() or not letters.isascii() and max(letters) > "\xff":
+            ids = self.full(self.lead + word)
+        elif len(letters) < len(word):
+            tail = word[len(letters):]
+            if tail not in self.tails:
+                self.tails[tail] = self.full(tail)
+            return self[letters] + self.tails[tail]
+        elif self.lowers and letters != letters.lower():
+            return self[letters.lower()]
+        else:
+            plain = letters if letters.isascii() else letters.translate(self.spelling)
+            ids = array("I", [token.id for token in self.model.tokenize(self.spelled_lead + plain)]).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordCachingEncoder:
     """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     These tokenizers never join characters across the start of a white-space run, so a text is cut
-    before its single spaces and each distinct piece goes through the tokenizer once. The cache is
-    emptied when it reaches ``most_words``. Special tokens written out in a text are ordinary text.
+    before its single spaces and each distinct word is encoded once. The cache is emptied when it
+    reaches ``most_words``. Special tokens written out in a text are ordinary text.
     """
 
-    def __init__(self, definition: str, most_words: int = 1 << 18):
+    def __init__(self, definition: str, most_words: int = 1 << 19):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.most_words, self.words = most_words, {}
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("a b", "a", "b")]
-        self.keeps_spaces = ids[0] != ids[1] + ids[2]
-
-    def _encode(self, texts: Sequence[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.most_words = most_words
+        self.first = _WordIds(self.tokenizer, "")
+        self.keeps_spaces = self.first.full("a b") != self.first.full("a") + self.first.full("b")
+        self.later = _WordIds(self.tokenizer, " ", self.first) if self.keeps_spaces else self.first
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        result: list[bytes | None] = [None] * len(texts)
-        cut, whole = [], []
-        for row, text in enumerate(texts):
-            text = text or ""
-            if self.keeps_spaces and JOINED_SPACES.search(text):
-                whole.append(row)
-                continue
-            pieces = text.split(" ")
-            if self.keeps_spaces:
-                # The first piece has no space before it; a leading mark keeps it apart in the cache.
-                pieces[0] = " " + pieces[0]
-            cut.append((row, pieces))
-        for row, ids in zip(whole, self._encode([texts[row] for row in whole])):
-            result[row] = ids
-        if len(self.words) > self.most_words:
-            self.words = {}
-        new = list(set().union(*(pieces for _, pieces in cut)).difference(self.words))
-        if self.keeps_spaces:
-            spelled = [word[1:] if word[:1] == " " else " " + word for word in new]
-        else:
-            spelled = new
-        self.words.update(zip(new, self._encode(spelled)))
-        known = self.words.__getitem__
-        for row, pieces in cut:
-            result[row] = b"".join(map(known, pieces))
+        """The ids of each text as unsigned 32-bit integers in a row; null counts as empty."""
+        result = []
+        for text in texts:
+            if not text:
+                result.append(b"")
+            elif self.keeps_spaces and JOINED_SPACES.search(text):
+                result.append(self.first.full(text))
+            else:
+                first, *later = text.split(" ")
+                result.append(self.first[first] + b"".join(map(self.later.__getitem__, later)))
+            for words in (self.first, self.later):
+                if len(words) > self.most_words:
+                    words.clear()
+                if len(words.tails) > self.most_words:
+                    words.tails.clear()
         return result

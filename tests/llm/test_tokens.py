@@ -95,6 +95,7 @@ def test_token_files_hold_all_documents_in_order(spark, monkeypatch, block_ids):
     folder, files = write_token_files(docs, tokenizer_path("word_bpe_49k.json"))
     found = sorted((r["start"], r["id"], r["ids"], r["n_tokens"], r["ids_crc32"]) for r in read_token_files(folder, files, True).collect())
     assert [r[1] for r in found] == sorted((i for i, _, _ in rows), key=lambda i: -1 if i is None else i)
+    assert sorted(tuple(r)[1:] for r in read_token_files(folder, files).collect()) == sorted((s, n, c) for s, _, _, n, c in found)
     at = 0
     for start, _, ids, n, crc in found:
         assert (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) == (at, n, crc)
