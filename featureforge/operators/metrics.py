@@ -33,8 +33,8 @@ def auc_table(df: DataFrame, group_cols: Sequence[str], y: str, p: str) -> DataF
     c = prefix_sums(c, g, "_s", ["neg"])
     agg = c.groupBy(*g).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("_area"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_area") / (F.col("P") * F.col("N")))
+        F.sum(F.col("pos").cast("double") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("_area"))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_area") / (F.col("P").cast("double") * F.col("N")))
     return agg.select(*g, (F.col("P") + F.col("N")).cast("long").alias("rows"), F.col("P").cast("long").alias("positives"),
                       auc.alias("auc"), (2 * auc - 1).alias("gini"))
 

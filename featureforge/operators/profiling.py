@@ -78,6 +78,12 @@ def _nan_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation over the rows where both are present; NULL if either is constant there."""
+    spread = F.sqrt(F.regr_sxx(b, a)) * F.sqrt(F.regr_syy(b, a))
+    return F.try_divide(F.regr_sxy(b, a), spread)
+
+
 def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r and row counts for every ordered pair of distinct columns.
 
@@ -87,7 +93,7 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs.append(F.corr(a, b).alias(f"r{i}"))
+        aggs.append(correlation(a, b).alias(f"r{i}"))
         aggs.append(F.count_if(both).alias(f"n{i}"))
     one = df.agg(*aggs)
     structs = []
@@ -110,7 +116,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def target_correlation(df: DataFrame, cols: Sequence[str], y: str) -> DataFrame:
     """Correlation of each column with ``y``, ranked by |r| (NULL last, name on ties)."""
-    one = df.agg(*[F.corr(c, y).alias(f"r{i}") for i, c in enumerate(cols)],
+    one = df.agg(*[correlation(c, y).alias(f"r{i}") for i, c in enumerate(cols)],
                  *[F.count_if(F.col(c).isNotNull() & F.col(y).isNotNull()).alias(f"n{i}") for i, c in enumerate(cols)])
     structs = [F.struct(F.lit(c).alias("feature"),
                         F.when(F.col(f"n{i}") >= 2, _nan_null(F.col(f"r{i}"))).alias("r"))

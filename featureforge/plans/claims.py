@@ -414,9 +414,8 @@ FROM ls GROUP BY model
 
 def run_best_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model has the smallest absolute error (earliest model wins ties)."""
-    al = align_scores(spark, data_dir).filter(F.col("target").isNotNull())
-    for m in MODELS:
-        al = al.filter(F.col(m).isNotNull())
+    al = _labelled_scores(spark, data_dir).groupBy("id").agg(
+        F.max("target").alias("target"), *[F.max(F.when(F.col("model") == m, F.col("score"))).alias(m) for m in MODELS]).dropna()
     errs = F.array(*[F.abs(F.col("target") - F.col(m)) for m in MODELS])
     names = F.array(*[F.lit(m) for m in MODELS])
     win = al.select(F.element_at(names, F.array_position(errs, F.array_min(errs)).cast("int")).alias("model"))
@@ -428,9 +427,11 @@ def run_best_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("_n") > 0, F.coalesce("wins", F.lit(0)) / F.col("_n")).alias("share"))
 
 
-BEST_MODEL_COUNTS_SQL = ALIGN_CTE + """,
-f AS (SELECT * FROM al WHERE target IS NOT NULL AND gbm_a IS NOT NULL AND gbm_b IS NOT NULL AND logit_l2 IS NOT NULL
-      AND forest IS NOT NULL AND net_1 IS NOT NULL),
+BEST_MODEL_COUNTS_SQL = LABELLED_SCORES_CTE + """,
+f AS (SELECT id, max(target) AS target, max(score) FILTER (WHERE model = 'gbm_a') AS gbm_a,
+             max(score) FILTER (WHERE model = 'gbm_b') AS gbm_b, max(score) FILTER (WHERE model = 'logit_l2') AS logit_l2,
+             max(score) FILTER (WHERE model = 'forest') AS forest, max(score) FILTER (WHERE model = 'net_1') AS net_1
+      FROM ls GROUP BY id HAVING count(DISTINCT model) = 5),
 e AS (SELECT [abs(target - gbm_a), abs(target - gbm_b), abs(target - logit_l2), abs(target - forest),
               abs(target - net_1)] AS errs FROM f),
 w AS (SELECT ['gbm_a', 'gbm_b', 'logit_l2', 'forest', 'net_1'][list_position(errs, list_min(errs))] AS model FROM e),

@@ -443,21 +443,23 @@ def run_house_price_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of ln(1 + price) on ln(full_sq): estimates, standard errors, t values, R² and rows.
 
     All quantities come from one aggregate of sums of squares, so the fit is exact and scans once.
+    If all areas are equal the estimates are NULL.
     """
     d = _dwellings(spark, data_dir).filter((F.col("price_doc") > 0) & (F.col("full_sq") > 0))
     d = d.select(F.log1p("price_doc").alias("y"), F.log("full_sq").alias("x"))
     s = d.agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.regr_sxx("y", "x").alias("sxx"),
               F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
-              F.regr_slope("y", "x").alias("b"), F.regr_intercept("y", "x").alias("a"))
-    sse = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
-    s = s.withColumn("sigma2", sse / (F.col("n") - 2)).withColumn("r2", F.lit(1.0) - sse / F.col("syy"))
-    se_b = F.sqrt(F.col("sigma2") / F.col("sxx"))
-    se_a = F.sqrt(F.col("sigma2") * (F.lit(1.0) / F.col("n") + F.col("mx") * F.col("mx") / F.col("sxx")))
+              F.avg("y").alias("my"))
+    s = s.withColumn("b", F.try_divide("sxy", "sxx")).withColumn("a", F.col("my") - F.col("b") * F.col("mx"))
+    sse = F.col("syy") - F.col("b") * F.col("sxy")
+    s = s.withColumn("sigma2", F.try_divide(sse, F.col("n") - 2)).withColumn("r2", F.lit(1.0) - F.try_divide(sse, F.col("syy")))
+    se_b = F.sqrt(F.try_divide("sigma2", "sxx"))
+    se_a = F.sqrt(F.col("sigma2") * (F.try_divide(F.lit(1.0), F.col("n")) + F.try_divide(F.col("mx") * F.col("mx"), F.col("sxx"))))
     rows = F.array(
         F.struct(F.lit("intercept").alias("term"), F.col("a").alias("estimate"), se_a.alias("std_error")),
         F.struct(F.lit("ln_full_sq").alias("term"), F.col("b").alias("estimate"), se_b.alias("std_error")))
     return s.select(F.explode(rows).alias("t"), "r2", "n").select(
-        "t.term", "t.estimate", "t.std_error", (F.col("t.estimate") / F.col("t.std_error")).alias("t_value"),
+        "t.term", "t.estimate", "t.std_error", F.try_divide("t.estimate", "t.std_error").alias("t_value"),
         "r2", F.col("n").cast("long").alias("rows"))
 
 
@@ -578,11 +580,14 @@ FROM d JOIN w USING (product_type) GROUP BY 1, 2, 3, 4, 5, 6
 
 
 def run_price_density_curve(spark: SparkSession, data_dir: str, points: int = 50) -> DataFrame:
-    """Gaussian kernel density of log price on a fixed 50-point grid, per product type (point 0..49)."""
+    """Gaussian kernel density of log price on a fixed 50-point grid, per product type (point 0..49).
+
+    A type whose prices are all equal has no bandwidth, so its densities are NULL.
+    """
     x = _log_prices(spark, data_dir)
     rng = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     bw = x.groupBy("product_type").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("sd")) \
-        .filter(F.col("n") >= 2).withColumn("h", 1.06 * F.col("sd") * F.pow(F.col("n"), -0.2))
+        .filter(F.col("n") >= 2).withColumn("h", F.nullif(1.06 * F.col("sd") * F.pow(F.col("n"), -0.2), F.lit(0.0)))
     j = attach_one_row(x.join(F.broadcast(bw.select("product_type", "h")), "product_type"), rng)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     j = j.select("product_type", "x", "h", "lo", "hi", F.explode(grid).alias("point"))

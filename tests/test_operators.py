@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime
 import math
-import re
 
 import pytest
 
@@ -37,40 +36,21 @@ def test_parse_numeric_formats(spark):
     assert got[9]["r"] is None
 
 
-def _code_reference(s):
-    if s is None:
-        return "", P.CODE_ABSENT, P.CODE_ABSENT
-    parts = s.split(" ")
-    m = re.match(r"([a-z]+)([0-9]+)", parts[0], re.I)
-    return (m.group(1), int(m.group(2)), len(parts)) if m else ("", P.CODE_ABSENT, len(parts))
-
-
-def test_parse_code_matches_a_python_reading(spark):
-    values = ["C85", "C23 C25 C27", "F G73", "T", "", None, "b5x", "D 12"]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+def test_parse_code_reads_letters_number_and_count(spark):
+    expected = {"K12": ("K", 12, 1), "K7 K8 K9": ("K", 7, 3), "M Q31": ("", 9999, 2), "W": ("", 9999, 1),
+                "": ("", 9999, 1), None: ("", 9999, 9999), "b5x": ("b", 5, 1), "D 12": ("", 9999, 2)}
+    df = spark.createDataFrame([(v,) for v in expected], "s string")
     letters, number, count = P.parse_code("s")
-    got = {r["i"]: (r["l"], r["n"], r["c"]) for r in df.select("i", letters.alias("l"), number.alias("n"),
-                                                                count.alias("c")).collect()}
-    for i, v in enumerate(values):
-        assert got[i] == _code_reference(v), (v, got[i])
+    assert {r["s"]: tuple(r)[1:] for r in df.select("s", letters, number, count).collect()} == expected
 
 
 def test_parse_name_takes_first_listed_title(spark):
-    titles = {"Mr": "Mr", "Mrs": "Mrs", "Miss": "Miss", "Master": "Master", "Don": "Sir", "Rev": "Rev",
-              "Dr": "Dr", "Mme": "Mrs", "Ms": "Miss", "Major": "Officer", "Lady": "Lady"}
     # Names made up for the test.
-    names = ["Braund, Mr. Owen Harris", "Cumings, Mrs. John Bradley", "Heikkinen, Miss. Laina",
-             "Rothes, the Countess. of", "Dr, Mr. Someone", ",Odd,, Ms. Example", None]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(names)], "i int, s string")
-    surname, title = P.parse_name("s", titles)
-    got = {r["i"]: (r["sn"], r["t"]) for r in df.select("i", surname.alias("sn"), title.alias("t")).collect()}
-    for i, v in enumerate(names):
-        if v is None:
-            assert got[i] == (None, "Other")
-            continue
-        pieces = v.replace(".", "").split(" ")
-        want = [t for k, t in titles.items() if k in pieces]
-        assert got[i] == (pieces[0].strip(","), want[0] if want else "Other"), (v, got[i])
+    expected = {"Quillfeather, Capt. Orrin": ("Quillfeather", "Officer"), "Vantongle, Dr. Prof. Ilsabet": ("Vantongle", "Scholar"),
+                "Prof, Capt. Someone": ("Prof", "Officer"), ",Brindlemoss,, Tam": ("Brindlemoss", "Other"), None: (None, "Other")}
+    df = spark.createDataFrame([(v,) for v in expected], "s string")
+    surname, title = P.parse_name("s", {"Prof": "Scholar", "Dr": "Doctor", "Capt": "Officer"})
+    assert {r["s"]: tuple(r)[1:] for r in df.select("s", surname, title).collect()} == expected
 
 
 def test_recode_and_age_filter(spark):
