@@ -72,9 +72,10 @@ def grams(words: np.ndarray, q: int) -> np.ndarray:
 
 def lower_words(texts: pa.Array, hasher: WordHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first_row, word hashes, each row's range of words)`` for blocks of texts."""
-    for first, _, data, offsets in byte_blocks(pc.utf8_lower(texts), 4 << 20):
-        starts, ends, word_range = word_bounds(OUTSIDE_WORDS[data], offsets)
-        yield first, hasher(data, starts, ends), word_range
+    for at in range(0, len(texts), 500):
+        for first, _, data, offsets in byte_blocks(pc.utf8_lower(texts.slice(at, 500))):
+            starts, ends, word_range = word_bounds(OUTSIDE_WORDS[data], offsets)
+            yield at + first, hasher(data, starts, ends), word_range
 
 
 def edit_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def byte_blocks(column: pa.Array, block_bytes: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def byte_blocks(column: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first_row, end_row, bytes, offsets)`` for runs of rows of about ``block_bytes``.
 
     ``offsets`` has one more entry than there are rows. A null text counts as empty.
