@@ -88,7 +88,7 @@ def _packer(definition: str, capacity: int, end_id: int, with_ids: bool):
         return pa.RecordBatch.from_pydict(columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = WordCachingEncoder(definition, most_words=1 << 18), SumOfSquaresPacker(capacity)
+        encode, packer = WordCachingEncoder(definition, most_words=1 << 17), SumOfSquaresPacker(capacity)
         number, full = TaskContext.get().partitionId() << 40, []
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
