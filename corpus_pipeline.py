@@ -48,7 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into sequences of 1024 tokens; one row per piece of a document."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json")).withColumnRenamed("id", "doc_id")
+    # Python workers still hold memory of the stages before, so this one keeps a small word cache.
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), cached_words=1 << 17).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

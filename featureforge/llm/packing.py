@@ -73,7 +73,7 @@ class SumOfSquaresPacker:
             yield content
 
 
-def _packer(definition: str, capacity: int, end_id: int, with_ids: bool):
+def _packer(definition: str, capacity: int, end_id: int, with_ids: bool, cached_words: int):
     def rows(sequences: list[list[Piece]], first: int) -> pa.RecordBatch:
         flat = [(*piece, first + number, place) for number, pieces in enumerate(sequences)
                 for piece, place in zip(pieces, np.cumsum([0, *(len(p[2]) // 4 for p in pieces)]).tolist())]
@@ -88,7 +88,7 @@ def _packer(definition: str, capacity: int, end_id: int, with_ids: bool):
         return pa.RecordBatch.from_pydict(columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = WordCachingEncoder(definition, most_words=1 << 17), SumOfSquaresPacker(capacity)
+        encode, packer = WordCachingEncoder(definition, most_words=cached_words), SumOfSquaresPacker(capacity)
         number, full = TaskContext.get().partitionId() << 40, []
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
@@ -118,6 +118,7 @@ def pack_documents(
     capacity: int = 1024,
     end_id: int = 0,
     with_ids: bool = False,
+    cached_words: int = 1 << 19,
 ) -> DataFrame:
     """One row per piece of a document: which ids of the document stand where in which sequence.
 
@@ -125,7 +126,8 @@ def pack_documents(
     with ``end_id``; ``sequence_id`` and ``offset`` its place. The sequences hold at most
     ``capacity`` ids without gaps. ``with_ids`` adds the ids themselves. Null and empty texts consist
     of ``end_id`` alone; rows that repeat an id, or have none, are packed like any other. The result
-    is written before it is returned, so a lost executor can't change part of the packing.
+    is written before it is returned, so a lost executor can't change part of the packing. Each task
+    remembers the ids of up to ``cached_words`` words; fewer take less memory and more time.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -133,7 +135,7 @@ def pack_documents(
               + ", ids array<int>" * with_ids)
     return stored(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_packer(definition, capacity, end_id, with_ids), schema), "packed")
+        .mapInArrow(_packer(definition, capacity, end_id, with_ids, cached_words), schema), "packed")
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
