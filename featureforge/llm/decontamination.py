@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureforge.llm.storage import returning_memory
 from featureforge.llm.text_blocks import byte_blocks, word_bounds
 
 OUTSIDE_WORDS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -274,7 +275,7 @@ def benchmark_leaks(
     for part in range(passes):
         chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()
         index = BenchmarkIndex([tuple(r) for r in sorted(chosen, key=lambda r: (r[0] is None, r[0] or 0))], similarity, recall)
-        rows = texts.mapInArrow(_searcher(index), "id long, item_id long, similarity double, first_word long, words int")
+        rows = texts.mapInArrow(returning_memory(_searcher(index)), "id long, item_id long, similarity double, first_word long, words int")
         found = rows if found is None else found.union(rows)
     return found
 

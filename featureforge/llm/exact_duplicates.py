@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureforge.llm.storage import stored
+from featureforge.llm.storage import returning_memory, stored
 from featureforge.llm.text_blocks import byte_blocks, single_spaced
 
 #: Random value of each byte for the rolling hash.
@@ -81,7 +81,7 @@ def _chunks(docs: DataFrame, id_col: str, text_col: str, mean_bytes: int, digest
                 recipes = pa.ListArray.from_arrays(pa.array(chunk_range.astype(np.int32)), pa.array(digests))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(shas), recipes], ["id", "text_sha256", "recipe"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(cut, schema)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(returning_memory(cut), schema)
 
 
 def _with_variants(recipes: DataFrame, chunks: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureforge.llm.learning import held_out
+from featureforge.llm.storage import returning_memory
 from featureforge.llm.text_blocks import byte_blocks
 
 UNDETERMINED = "und"
@@ -150,7 +151,7 @@ def identify_languages(
     text = F.col(text_col).cast("string")
     return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
                        F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered")).mapInArrow(
-        predict, "id long, lang_pred string, score double")
+        returning_memory(predict), "id long, lang_pred string, score double")
 
 
 def learn_and_identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:

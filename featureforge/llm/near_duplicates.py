@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureforge.llm.graph import connected_components
-from featureforge.llm.storage import stored
+from featureforge.llm.storage import returning_memory, stored
 from featureforge.llm.text_blocks import byte_blocks, single_spaced, word_bounds
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -86,7 +86,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
                     [batch.column(0).slice(first, end - first), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        compute, "id long, fingerprint long")
+        returning_memory(compute), "id long, fingerprint long")
 
 
 class VantageTree:
@@ -211,7 +211,7 @@ def fingerprint_links(
         return spark.createDataFrame([], "node long, other long")
     sample = _sample(spark, distinct, rows, sample_rows)
     trees = [VantageTree(sample, mask, len(sample) * shard_rows / rows) for mask in bit_blocks(blocks)]
-    visits = distinct.mapInArrow(_visits(trees, reach), "node long, fingerprint long, shard long")
+    visits = distinct.mapInArrow(returning_memory(_visits(trees, reach)), "node long, fingerprint long, shard long")
     tiles = visits.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / (2 * shard_rows)).cast("int").alias("tiles"))
     # One row per shard, and the sample bounds the number of shards, so the table can be broadcast.
     tiled = visits.join(F.broadcast(tiles), "shard").withColumn(

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureforge.llm.storage import stored
+from featureforge.llm.storage import returning_memory, stored
 from featureforge.llm.tokenizing import WordCachingEncoder, tokenizer_path
 
 #: One piece: document row, first id within the document, ids, all ids of the document.
@@ -135,7 +135,7 @@ def pack_documents(
               + ", ids array<int>" * with_ids)
     return stored(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_packer(definition, capacity, end_id, with_ids, cached_words), schema), "packed")
+        .mapInArrow(returning_memory(_packer(definition, capacity, end_id, with_ids, cached_words)), schema), "packed")
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

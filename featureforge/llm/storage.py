@@ -11,7 +11,11 @@ these paths is stored, so the files of failed attempts are never read.
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,10 +29,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return work_path(spark, "llm", f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Send at most about ``size`` bytes at a time to Python workers, so long texts don't add up in memory."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``work`` for ``mapInArrow``, giving the memory it has freed back to the system when a task ends.
+
+    Spark reuses Python workers, and each would otherwise keep the peak of every step it has run.
+    """
+    @functools.wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return run
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared work folder and return a reader of the written table."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
