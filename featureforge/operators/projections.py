@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureforge.session import checkpoint_root
+
 
 def gram_matrix(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
     """Sums of pairwise products, column sums and row count, from one aggregation."""
@@ -106,3 +108,51 @@ def fast_ica_fit(white: DataFrame, cols: Sequence[str], seed: int, max_iter: int
     finally:
         data.unpersist()
     return w
+
+
+def sparse_components(rows: DataFrame, weights: DataFrame, k: int, spare: int = 8, rounds: int = 8) -> DataFrame:
+    """``(row, components)``: centred scores of each row on the first ``k`` principal components.
+
+    ``weights`` holds the non-zero cells ``(row, term, weight)`` of a matrix of any width; ``rows`` lists
+    all its rows once. A subspace of ``k + spare`` directions is multiplied by the matrix and its
+    transpose ``rounds`` times, each a join and a sum. The driver sees only square tables of that many
+    directions. With fewer than ``k`` directions of any variance, the remaining scores are 0.
+    """
+    checkpoint_root(rows.sparkSession)
+    size = k + spare
+    names = [f"v{i}" for i in range(size)]
+    weights = weights.checkpoint()
+    count = rows.count()
+
+    def gram(df: DataFrame) -> np.ndarray:
+        cells = [(i, j) for i in range(size) for j in range(i + 1)]
+        sums = df.agg(*[F.sum(F.col(names[i]) * F.col(names[j])) for i, j in cells]).first()
+        out = np.zeros((size, size))
+        for (i, j), value in zip(cells, sums):
+            out[i, j] = out[j, i] = value or 0.0
+        return out
+
+    def turned(df: DataFrame, key: str, by: np.ndarray) -> DataFrame:
+        return df.select(key, *[sum((F.col(n) * float(x) for n, x in zip(names, column)), F.lit(0.0)).alias(name)
+                                for name, column in zip(names, by.T)])
+
+    def multiplied(directions: DataFrame, key: str, to: str) -> DataFrame:
+        return weights.join(directions, key).groupBy(to).agg(*[F.sum(F.col("weight") * F.col(n)).alias(n) for n in names])
+
+    def scores(directions: DataFrame) -> DataFrame:
+        found = multiplied(directions, "term", "row").checkpoint()
+        means = found.agg(*[F.sum(n) for n in names]).first()
+        return rows.join(found, "row", "left").select(
+            "row", *[(F.coalesce(n, F.lit(0.0)) - (m or 0.0) / max(count, 1)).alias(n) for n, m in zip(names, means)])
+
+    directions = weights.select("term").distinct().select(
+        "term", *[(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(1 << 20)) / float(1 << 19) - 1).alias(n)
+                  for i, n in enumerate(names)])
+    for _ in range(rounds):
+        product = multiplied(scores(directions), "row", "term").checkpoint()
+        values, vectors = np.linalg.eigh(gram(product))
+        scale = np.where(values > max(values[-1], 0) * 1e-12, 1 / np.sqrt(np.maximum(values, 1e-300)), 0.0)
+        directions = turned(product, "term", vectors * scale)
+    final = scores(directions)
+    _, vectors = np.linalg.eigh(gram(final))
+    return turned(final, "row", vectors[:, ::-1]).select("row", F.array(*names[:k]).alias("components"))

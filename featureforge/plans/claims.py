@@ -6,6 +6,8 @@ results in DuckDB SQL for the test suite.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from featureforge.functions.columns import attach_one_row
 from featureforge.operators import encoding as E
 from featureforge.operators import metrics as M
 from featureforge.operators import splitting as S
-from featureforge.session import path_exists, rename_path, work_path
+from featureforge.session import replace_text_file, run_path, work_path
 from featureforge.sources.tables import CLAIM_FEATURE_NAMES, read_table
 
 MODELS = ["gbm_a", "gbm_b", "logit_l2", "forest", "net_1"]
@@ -59,7 +61,7 @@ def write_claims_prepare(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 
 def run_claims_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared claims: -1 codes as NULL, a train/test marker, written as two partitions."""
-    return write_claims_prepare(spark, data_dir, work_path(spark, "claims_prepare"))
+    return write_claims_prepare(spark, data_dir, run_path(spark, "claims_prepare"))
 
 
 CLAIMS_PREPARE_SQL = ("SELECT id, CASE WHEN target IS NOT NULL THEN 'train' ELSE 'test' END AS set, target, "
@@ -237,7 +239,7 @@ def align_scores(spark: SparkSession, data_dir: str, reject_dir: str | None = No
 
 def run_align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model scores side by side per policy, joined to the label; rejects written aside."""
-    out_dir = work_path(spark, "align_model_scores")
+    out_dir = run_path(spark, "align_model_scores")
     aligned = align_scores(spark, data_dir, out_dir)
     aligned.write.mode("overwrite").parquet(f"{out_dir}/aligned")
     return spark.read.parquet(f"{out_dir}/aligned")
@@ -484,33 +486,24 @@ def blend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", F.coalesce("arithmetic", "_m").alias("target"))
 
 
-def write_csv_atomically(spark: SparkSession, df: DataFrame, path: str, run_id: str) -> str:
-    """Write a headed CSV folder for this run, then publish it under ``path`` by rename.
+def publish_csv(spark: SparkSession, df: DataFrame, root: str) -> str:
+    """Write a headed CSV folder of its own for this run, then name it in the file ``<root>/current``.
 
-    A previous output is moved aside to ``<path>.retired-<run_id>`` and kept (it was not made by
-    this run, so clearing it is left to the owner of the folder); readers see either the old or
-    the new complete output, never a half-written one.
+    That file is replaced in one step, so a reader who follows it always finds a complete output.
+    Earlier outputs stay where they are.
     """
-    staging = f"{path}.staging-{run_id}"
-    df.write.mode("overwrite").option("header", "true").csv(staging)
-    if path_exists(spark, path):
-        rename_path(spark, path, f"{path}.retired-{run_id}")
-        rename_path(spark, staging, path)
-    else:
-        rename_path(spark, staging, path)
+    path = f"{root}/run-{uuid.uuid4().hex}/submission.csv"
+    df.write.option("header", "true").csv(path)
+    replace_text_file(spark, f"{root}/current", path)
     return path
 
 
 def run_write_blend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended claim probability of each unlabelled policy, published as a headed CSV (id,target)."""
-    import uuid
-
     sub = blend_submission(spark, data_dir)
     dup = sub.groupBy("id").count().filter(F.col("count") > 1).select("id")
-    out_dir = work_path(spark, "blend_submission")
-    sub.join(dup, "id", "left_semi").write.mode("overwrite").parquet(f"{out_dir}/rejected_duplicate_ids")
-    path = write_csv_atomically(spark, sub.join(dup, "id", "left_anti"), f"{out_dir}/submission.csv",
-                                uuid.uuid4().hex)
+    path = publish_csv(spark, sub.join(dup, "id", "left_anti"), work_path(spark, "blend_submission"))
+    sub.join(dup, "id", "left_semi").write.parquet(f"{path.rsplit('/', 1)[0]}/rejected_duplicate_ids")
     return spark.read.schema("id bigint, target double").option("header", "true").csv(path)
 
 

@@ -19,7 +19,7 @@ from featureforge.operators import imputation as I
 from featureforge.operators import profiling as PR
 from featureforge.operators.ranking import row_positions
 from featureforge.operators.windows import rolling_stats
-from featureforge.session import work_path
+from featureforge.session import run_path
 from featureforge.sources.tables import HOUSING_NUMERIC, MACRO_INDICATORS, read_table
 
 SIZE_COLS = ["full_sq", "life_sq", "kitch_sq", "num_room"]
@@ -80,7 +80,7 @@ def write_housing_clean(spark: SparkSession, data_dir: str, out_dir: str) -> tup
 
 def run_housing_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean housing sales by ordered null rules, write the table and rule counts, return the table."""
-    table, _ = write_housing_clean(spark, data_dir, work_path(spark, "housing_clean"))
+    table, _ = write_housing_clean(spark, data_dir, run_path(spark, "housing_clean"))
     return table
 
 

@@ -18,7 +18,7 @@ from featureforge.operators import learners as L
 from featureforge.operators import metrics as M
 from featureforge.operators import splitting as S
 from featureforge.operators.ranking import row_positions
-from featureforge.plans.claims import write_csv_atomically
+from featureforge.plans.claims import publish_csv
 from featureforge.plans.housing import FEATURES, MISSINGNESS_COLS, calendar_parts, cleaned, quarterly_macro
 from featureforge.session import work_path
 from featureforge.sources.tables import MACRO_INDICATORS, read_table, table_path
@@ -197,6 +197,6 @@ def run_house_price_prediction(spark: SparkSession, data_dir: str, seed: int = 9
     price = F.expm1("prediction")
     ok = F.when(~F.isnan(price) & (price > 1.0) & (price < F.lit(float("inf"))), price).otherwise(F.lit(1.0))
     sub = model.transform(test).select(F.col("id").cast("long"), ok.alias("price_doc"))
-    path = write_csv_atomically(spark, sub, f"{out_dir}/submission.csv", run)
+    path = publish_csv(spark, sub, out_dir)
     d.unpersist()
     return spark.read.schema("id bigint, price_doc double").option("header", "true").csv(path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureforge.functions.columns import attach_one_row
-from featureforge.session import work_path
+from featureforge.session import run_path
 from featureforge.sources.tables import read_table
 
 EVAL_SETS = ["prior", "train", "test"]
@@ -48,7 +48,7 @@ def ingest_orders(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def run_ingest_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders table from the delivered order rows (re-deliveries and invalid rows removed)."""
-    return ingest_orders(read_table(spark, data_dir, "baskets"), work_path(spark, "orders"))
+    return ingest_orders(read_table(spark, data_dir, "baskets"), run_path(spark, "orders"))
 
 
 INGEST_ORDER_HISTORY_SQL = """
@@ -78,7 +78,7 @@ def ingest_lines(raw: DataFrame, orders: DataFrame, products: DataFrame, out_dir
 def run_ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean order-lines table: distinct lines of known orders, flagged for unknown products."""
     return ingest_lines(read_table(spark, data_dir, "basket_lines"), read_table(spark, data_dir, "baskets"),
-                        read_table(spark, data_dir, "products"), work_path(spark, "order_lines"))
+                        read_table(spark, data_dir, "products"), run_path(spark, "order_lines"))
 
 
 INGEST_ORDER_LINES_SQL = """

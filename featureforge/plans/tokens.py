@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from featureforge.functions import spoken as S
 from featureforge.functions.columns import join_null_safe
-from featureforge.session import work_path
+from featureforge.session import run_path
 from featureforge.sources.tables import SCHEMAS, read_csv_table, read_table
 
 # Spoken forms meaning "same as the written form".
@@ -61,7 +61,7 @@ def write_token_table(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def run_ingest_token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean token table: one row per token, markers resolved, sentence ends dropped."""
-    return write_token_table(tokens(spark, data_dir), work_path(spark, "token_corpus"))
+    return write_token_table(tokens(spark, data_dir), run_path(spark, "token_corpus"))
 
 
 INGEST_TOKEN_CORPUS_SQL = """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "featureforge", *parts])
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of the job ``name``, so that no run touches the output of another."""
+    return work_path(spark, name, f"run-{uuid.uuid4().hex}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on the session's file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -79,6 +85,21 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step: readers find the old content or the new, never neither."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    target, staging = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = target.getFileSystem(conf).create(staging)
+    out.write(bytearray(text.encode()))
+    out.close()
+    options = gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    files = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    files.rename(files.makeQualified(staging), files.makeQualified(target), options)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local file APIs."""
     return path[5:] if path.startswith("file:") else path

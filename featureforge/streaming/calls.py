@@ -17,12 +17,11 @@ into its own ``batch=<id>`` folder in overwrite mode, which makes the re-run ide
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from featureforge.operators.learners import input_fingerprint
 from featureforge.plans.calls import call_type
 from featureforge.session import path_is_dir, work_path
 from featureforge.sources.tables import SCHEMAS, table_path
@@ -97,8 +96,8 @@ def read_hourly_call_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
 
 
 def _work(spark: SparkSession, job: str, data_dir: str) -> str:
-    # One work folder per job and input folder, so runs over different inputs never mix.
-    return work_path(spark, job, hashlib.md5(data_dir.encode()).hexdigest()[:12])
+    # A stream skips paths it has seen, so a table rewritten in place needs a work folder of its own.
+    return work_path(spark, job, input_fingerprint(spark, [table_path(data_dir, "dispatch_calls")], job))
 
 
 def run_ingest_call_stream(spark: SparkSession, data_dir: str) -> DataFrame:
