@@ -38,7 +38,7 @@ def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated shards with a header, under the declared schema; text is not trimmed."""
-    df = read_csv_table(spark, path, SCHEMAS["spoken_tokens"], sep="\t")
+    df = read_csv_table(spark, path, SCHEMAS["spoken_tokens"], sep="\t", quote="")
     return df.select(*TOKEN_COLUMNS)
 
 

@@ -88,10 +88,14 @@ def read_csv_table(
     null_token: str | None = None,
     date_format: str | None = None,
     multiline: bool = False,
+    quote: str = '"',
 ) -> DataFrame:
-    """CSV scan with a declared (or inferred) schema, delimiter, charset, null token and dates."""
+    """CSV scan with a declared (or inferred) schema, delimiter, charset, null token and dates.
+
+    An empty ``quote`` takes quote characters as plain text.
+    """
     reader = spark.read.option("header", "true").option("sep", sep).option("encoding", encoding)
-    reader = reader.option("multiLine", str(multiline).lower()).option("escape", '"')
+    reader = reader.option("multiLine", str(multiline).lower()).option("escape", '"').option("quote", quote)
     if null_token is not None:
         reader = reader.option("nullValue", null_token)
     if date_format is not None:

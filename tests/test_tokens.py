@@ -138,3 +138,11 @@ def test_token_class_accuracy_covers_every_held_out_token(spark):
     assert (acc["correct"] <= acc["tokens"]).all()
     labelled = acc[acc["class"].notna()]
     assert labelled["correct"].sum() / labelled["tokens"].sum() > labelled["tokens"].max() / labelled["tokens"].sum()
+
+
+def test_shards_keep_a_quote_token(spark, tmp_path):
+    # Made-up shard whose second token is a lone double quote.
+    rows = ["sentence_id\ttoken_id\tclass\tbefore\tafter", "1\t0\tPLAIN\ta\ta", '1\t1\tPUNCT\t"\tsil', "1\t2\tPLAIN\tb\tb"]
+    (tmp_path / "part.tsv").write_text("\n".join(rows) + "\n")
+    found = T.read_token_shards(spark, str(tmp_path)).sort("token_id").collect()
+    assert [(r["before"], r["after"]) for r in found] == [("a", "a"), ('"', "sil"), ("b", "b")]
