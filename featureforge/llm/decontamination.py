@@ -1,19 +1,22 @@
 """Benchmark passages inside documents, allowing for edits.
 
 Texts are compared as sequences of lower-case words without punctuation. A document is contaminated
-by a benchmark item of ``n`` words if some window of ``n`` words lies within an edit distance of
+by a benchmark item of ``n`` words if some passage, of any length, lies within an edit distance of
 ``1 - similarity`` times ``n`` words of the item.
 
 Edit distance has no cheap index, Hamming distance has one. The CGK embedding reads a window with a
 random walk: at each step it writes down the current word, and a random function of the word and
 the step decides whether to move on. Two sequences read with the same functions fall back into step
 after an edit, so few edits become few differing places. Sampling places of the embedding gives
-hash keys for locality-sensitive hashing; the number of repeats is raised until simulated edited
-copies of the items are found again at the target recall. Windows that share a key with an item are
-verified by exact edit distance.
-
-Windows are embedded only where the q-gram lemma leaves room for a match: a window within ``k``
-edits of an item has at least ``n - q + 1 - k * q`` of its word q-grams. That excludes no match.
+hash keys for locality-sensitive hashing; the number of repeats is raised until simulated copies of
+the items with replaced, dropped and added words are found again at the target recall. Windows have
+the length of the item, and go on with empty places where a document ends. Around each window that
+shares a key with an item, the whole item is aligned with the text, up to ``k`` words further on
+either side, and the closest passage counts. So a copy may be shorter or longer than the item.
+
+Windows are embedded only where the q-gram lemma leaves room for a match: a passage within ``k``
+edits of an item has at least ``n - q + 1 - k * q`` of its word q-grams, within ``n + k`` words. That
+excludes no match.
 """
 
 from __future__ import annotations
@@ -79,16 +82,41 @@ def lower_words(texts: pa.Array, hasher: WordHasher) -> Iterator[tuple[int, np.n
             yield at + first, hasher(data, starts, ends), word_range
 
 
-def edit_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Edit distance of each row of ``left`` to the same row of ``right``."""
-    width = np.arange(right.shape[1] + 1, dtype=np.int32)
-    best = np.tile(width, (len(left), 1))
+def _aligned(left: np.ndarray, right: np.ndarray, best: np.ndarray, edit: int) -> np.ndarray:
+    """Last row of the edit distance table of each pair of rows, from its first row and the cost of an edit."""
+    width = np.arange(right.shape[1] + 1, dtype=best.dtype) * edit
     for i in range(left.shape[1]):
         step = np.empty_like(best)
-        step[:, 0] = i + 1
-        step[:, 1:] = np.minimum(best[:, :-1] + (left[:, i:i + 1] != right), best[:, 1:] + 1)
+        step[:, 0] = best[:, 0] + edit
+        step[:, 1:] = np.minimum(best[:, :-1] + (left[:, i:i + 1] != right) * best.dtype.type(edit), best[:, 1:] + edit)
         best = np.minimum.accumulate(step - width, axis=1) + width
-    return best[:, -1]
+    return best
+
+
+def edit_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Edit distance of each row of ``left`` to the same row of ``right``."""
+    return _aligned(left, right, np.tile(np.arange(right.shape[1] + 1, dtype=np.int32), (len(left), 1)), 1)[:, -1]
+
+
+def closest_passages(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(distance, start, length)`` of the passage closest to ``item`` in each row of ``texts``.
+
+    Of equally close passages the first counts, and of those the one nearest to the item's length.
+    """
+    # A cell holds the distance in its high bits and the start of the passage in its low ones.
+    places = np.arange(texts.shape[1] + 1)
+    cells = _aligned(np.broadcast_to(item, (len(texts), len(item))), texts, np.tile(places, (len(texts), 1)), 1 << 32)
+    best = cells.min(axis=1)
+    start = best & 0xFFFFFFFF
+    lengths = places - start[:, None]
+    end = np.where(cells == best[:, None], np.abs(lengths - len(item)), 1 << 32).argmin(axis=1)
+    return best >> 32, start, end - start
+
+
+def word_rows(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """``width`` words from each start on, with zeros from the matching end on."""
+    places = starts[:, None] + np.arange(width)
+    return np.where(places < ends[:, None], words[np.minimum(places, len(words) - 1)], np.uint64(0))
 
 
 class WindowKeys:
@@ -140,6 +168,24 @@ def edited_copies(items: np.ndarray, edits: int, copies: int, seed: int) -> tupl
     return np.array(made, np.uint64), np.array(rows)
 
 
+def resized_copies(items: np.ndarray, edits: int, copies: int, added: bool, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Item-sized windows at the start of copies with ``edits`` words dropped or added, and their rows.
+
+    Other words follow a copy that has become shorter.
+    """
+    rng = np.random.default_rng(seed)
+    rows = np.arange(copies) % len(items)
+    n = items.shape[1]
+    other = rng.integers(1, 1 << 62, (copies, edits), dtype=np.uint64)
+    made = np.empty((copies, n), np.uint64)
+    for copy, row, words in zip(made, rows, other):
+        if added:
+            copy[:] = np.insert(items[row], rng.integers(0, n, edits), words)[:n]
+        else:
+            copy[:] = np.concatenate([np.delete(items[row], rng.permutation(n)[:edits]), words])
+    return made, rows
+
+
 class ItemsOfLength:
     """The benchmark items of one word count, with their gram set and window keys."""
 
@@ -149,26 +195,33 @@ class ItemsOfLength:
         self.q = 3 if n - 2 - 3 * self.edits > 0 else 1
         self.least = n - self.q + 1 - self.q * self.edits
         self.grams = np.unique(np.concatenate([grams(item, self.q) for item in items]))
-        copies, rows = edited_copies(items, self.edits, 200, seed)
+        simulated = [edited_copies(items, self.edits, 200, seed),
+                     *(resized_copies(items, self.edits, 200, added, seed) for added in (False, True))]
         repeats = 4
         while True:
             self.keys = WindowKeys(n, repeats, samples, seed)
             self.item_keys = self.keys(items)
-            found = (self.keys(copies) == self.item_keys[rows]).any(axis=1).mean()
+            found = min((self.keys(copies) == self.item_keys[rows]).any(axis=1).mean() for copies, rows in simulated)
             if found >= recall or repeats >= 4096:
                 break
             repeats *= 2
 
-    def matches(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """``(item row, window rows, distances)`` of the windows within the allowed edits."""
-        keys = self.keys(windows)
+    def matches(
+        self, words: np.ndarray, starts: np.ndarray, doc_starts: np.ndarray, doc_ends: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """``(item row, window rows, distances, first words, lengths)`` of the passages within the allowed edits."""
+        n = self.items.shape[1]
+        keys = self.keys(word_rows(words, starts, doc_ends, n))
         for row, item in enumerate(self.items):
             near = np.flatnonzero((keys == self.item_keys[row]).any(axis=1))
             if len(near):
-                distances = edit_distances(windows[near], np.broadcast_to(item, (len(near), len(item))))
+                begin = np.maximum(starts[near] - self.edits, doc_starts[near])
+                distances, first, lengths = closest_passages(item, word_rows(words, begin, doc_ends[near], n + 2 * self.edits))
                 close = distances <= self.edits
                 if close.any():
-                    yield row, near[close], distances[close]
+                    first = begin + first
+                    lengths = np.minimum(lengths, doc_ends[near] - first)
+                    yield row, near[close], distances[close], first[close], lengths[close]
 
 
 class BenchmarkIndex:
@@ -218,10 +271,10 @@ class BenchmarkIndex:
                     if len(at) < size.least:
                         continue
                     first, last = at[:len(at) - size.least + 1], at[size.least - 1:]
-                    dense = last - first <= n - q
-                    begin = np.maximum(last[dense] - (n - q), word_range[doc])
-                    end = np.minimum(first[dense], word_range[doc + 1] - n) + 1
-                    begin, end = begin[end > begin], end[end > begin]
+                    longest = n + size.edits
+                    dense = last - first <= longest - q
+                    begin = np.maximum(last[dense] - (longest - q), word_range[doc])
+                    end = first[dense] + 1
                     if len(begin):
                         # Both ends ascend, so starting each range after the last one drops repeats.
                         begin = np.maximum(begin, np.concatenate([[0], end[:-1]]))
@@ -230,22 +283,23 @@ class BenchmarkIndex:
                         found[number].append((np.repeat(begin, width) + step, doc))
         return found
 
-    def search(self, words: np.ndarray, word_range: np.ndarray) -> Iterator[tuple[int, object, int, int, int]]:
-        """``(document row, item id, first word, distance, item words)``, one row per document and item."""
+    def search(self, words: np.ndarray, word_range: np.ndarray) -> Iterator[tuple[int, object, int, float, int]]:
+        """``(document row, item id, first word, similarity, words)``, one row per document and item."""
         for number, parts in self._windows(words, word_range).items():
             size = self.lengths[number]
             n = size.items.shape[1]
             starts = np.concatenate([s for s, _ in parts])
             docs = np.concatenate([np.full(len(s), doc) for s, doc in parts])
-            best: dict[tuple[int, int], tuple[int, int]] = {}
-            for at in range(0, len(starts), 4096):
-                here = starts[at:at + 4096]
-                for row, rows, distances in size.matches(words[here[:, None] + np.arange(n)]):
-                    for i, distance in zip((rows + at).tolist(), distances.tolist()):
-                        key = int(docs[i]), row
-                        best[key] = min(best.get(key, (n, 0)), (distance, int(starts[i])))
-            for (doc, row), (distance, start) in best.items():
-                yield doc, size.ids[row], start - int(word_range[doc]), distance, n
+            best: dict[tuple[int, int], tuple[int, int, int]] = {}
+            rows_at_once = max(1, min(4096, (1 << 18) // n))
+            for at in range(0, len(starts), rows_at_once):
+                here, of = starts[at:at + rows_at_once], docs[at:at + rows_at_once]
+                for row, rows, *passages in size.matches(words, here, word_range[of], word_range[of + 1]):
+                    for doc, *passage in zip(of[rows].tolist(), *(x.tolist() for x in passages)):
+                        key = doc, row
+                        best[key] = min(best.get(key, (n + 1, 0, 0)), tuple(passage))
+            for (doc, row), (distance, start, length) in best.items():
+                yield doc, size.ids[row], start - int(word_range[doc]), 1 - distance / n, length
 
 
 def benchmark_leaks(
@@ -261,9 +315,10 @@ def benchmark_leaks(
 ) -> DataFrame:
     """``(id, item_id, similarity, first_word, words)`` per document and benchmark item found in it.
 
-    The closest window counts, the first of equally close ones. ``recall`` is the share of simulated
-    copies with the largest allowed number of edits that the hash keys must find; exact copies are
-    always found. The benchmark is indexed ``items_per_pass`` items at a time, and each part is
+    The closest passage counts, the first of equally close ones; ``words`` is its length, which differs
+    from the item's where words were dropped or added. ``recall`` is the share of simulated copies with
+    the largest allowed number of edits that the hash keys must find, for replaced, dropped and added
+    words each; exact copies are always found. The benchmark is indexed ``items_per_pass`` items at a time, and each part is
     searched for in all documents, so neither side has to fit in memory. Texts and items without a
     word (null, empty, punctuation only) match nothing. Repeated documents and items each get their
     own rows.
@@ -287,17 +342,17 @@ def _searcher(index: BenchmarkIndex):
             for first, words, word_range in lower_words(batch.column(1), hasher):
                 rows = list(index.search(words, word_range))
                 if rows:
-                    docs, items, starts, distances, lengths = zip(*rows)
+                    docs, items, starts, similarities, lengths = zip(*rows)
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(pa.array([first + d for d in docs])), pa.array(items, pa.int64()),
-                        pa.array([1 - d / n for d, n in zip(distances, lengths)], pa.float64()),
+                        pa.array(similarities, pa.float64()),
                         pa.array(starts, pa.int64()), pa.array(lengths, pa.int32()),
                     ], ["id", "item_id", "similarity", "first_word", "words"])
     return search
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every benchmark item found in a document, with the similarity and place of the closest window."""
+    """Every benchmark item found in a document, with the similarity and place of the closest passage."""
     return benchmark_leaks(
         spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet")
     ).withColumnRenamed("id", "doc_id")
