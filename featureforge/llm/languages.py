@@ -101,21 +101,30 @@ class ByteNetwork:
 def train_network(
     docs: DataFrame, text_col: str, label_col: str, rows_per_language: int = 2000, seed: int = 3
 ) -> tuple[ByteNetwork, list[str]] | None:
-    """Fit a network on about ``rows_per_language`` documents of each language, a window from each.
+    """Fit a network on up to ``rows_per_language`` different texts of each language, a window from each.
 
-    The documents and the place of the window are chosen by hash. Half of the windows are shortened,
-    so that short texts are known too. Without any labelled text there is no network.
+    The texts with the smallest hashes are taken, however often each occurs, so every labelled language
+    is learned. The place of the window is chosen by hash too. Half of the windows are shortened, so
+    that short texts are known too. Without any labelled text there is no network.
     """
     known = docs.filter(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
-    counts = {r[0]: r[1] for r in known.groupBy(label_col).count().collect()}
+    chance = F.pmod(F.xxhash64(text_col, F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    counts = {r[0]: r[1] for r in known.select(label_col, chance.alias("chance")).distinct().groupBy(label_col).count().collect()}
     if not counts:
         return None
+    # Ten standard deviations more than needed, so that the smallest hashes are all below the share.
+    enough = rows_per_language + 10 * rows_per_language**0.5
     share = F.lit(0.0)
     for language, count in counts.items():
-        share = F.when(F.col(label_col) == language, F.lit(min(1.0, rows_per_language / count))).otherwise(share)
-    chance = F.pmod(F.xxhash64(text_col, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+        share = F.when(F.col(label_col) == language, F.lit(min(1.0, enough / count))).otherwise(share)
     place = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - WINDOW // 2, F.lit(1))).cast("int") + 1
-    sample = known.filter(chance < share).select(label_col, F.substring(text_col, place, F.lit(WINDOW)).alias("part")).collect()
+    part = F.substring(text_col, place, F.lit(WINDOW))
+    near = known.filter(chance < share).select(chance.alias("chance"), F.col(label_col), part.alias("part")).distinct().collect()
+    taken, sample = dict.fromkeys(counts, 0), []
+    for _, language, text in sorted(near):
+        if taken[language] < rows_per_language:
+            taken[language] += 1
+            sample.append((language, text))
     languages = sorted(counts)
     rng = np.random.default_rng(seed)
     data = np.zeros((len(sample), WINDOW), np.uint8)

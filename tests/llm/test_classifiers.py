@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 from conftest import data_dir
 
-from featureforge.llm.languages import ByteNetwork, learn_and_identify, run_identify_languages, windows
+from featureforge.llm.languages import ByteNetwork, learn_and_identify, run_identify_languages, train_network, windows
 from featureforge.llm.quality import run_score_quality, score_quality
 
 
@@ -48,6 +48,17 @@ def test_odd_texts_have_defined_results(spark):
     assert {r["score"] for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_every_language_is_learned_from_different_texts(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(ByteNetwork, "fit", lambda self, data, labels, **_: fitted.append(np.bincount(labels).tolist()))
+    rows = [(f"copy {i % 3}", "en") for i in range(900)] + [(f"texte {i}", "fr") for i in range(700)] + [("immer gleich", "de")] * 800
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert train_network(docs, "text", "lang", rows_per_language=50)[1] == ["de", "en", "fr"]
+    for language in ("de", "en"):
+        assert train_network(docs.filter(docs["lang"] == language), "text", "lang", rows_per_language=1)[1] == [language]
+    assert fitted == [[1, 3, 50], [1], [1]]
+
+
 def test_network_learns_by_its_gradient():
     rng = np.random.default_rng(1)
     data, labels = rng.integers(1, 256, (300, 64)).astype(np.uint8), rng.integers(0, 3, 300)
