@@ -26,9 +26,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose windows agree on no language."""
+    """Drop documents that are surely in no language: those without text or without a letter.
+
+    Mixed and very short texts stay, and so does everything when no document names its language.
+    """
     found = learn_and_identify(docs)
-    return _without(docs, found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.5)))
+    return _without(docs, found.filter((F.col("lang_pred") == UNDETERMINED) & (F.col("score") == 1)))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -33,3 +35,15 @@ def test_each_stage_drops_its_cases_and_keeps_the_rest(spark, tmp_path):
     assert gone == [{100, 101}, {102}, {104}, {105}]
     packed = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert packed == {*range(40), 103, None}
+
+
+def test_mixed_short_and_unlabelled_texts_stay(spark):
+    rng = random.Random(5)
+    letters = {"en": "abcdef", "fr": "ghijkl", "de": "mnopqr", "es": "stuvwx"}
+    text = lambda lang, n: " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(n))
+    rows = [(i, text(lang, 60), lang) for i, lang in enumerate(list(letters) * 20)]
+    rows += [(100, "".join(text(lang, 300) + " " for lang in letters), None), (101, "a", None), (102, "12 ?", None), (103, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda docs: {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept(docs) == {*range(80), 100, 101}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {r[0] for r in rows}
