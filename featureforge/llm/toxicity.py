@@ -151,15 +151,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) ->
     """``(text, label, fold, weight)`` of up to ``rows_per_label`` different texts of each label.
 
     The texts with the smallest hashes are taken. The weight restores the shares of the two labels.
+    Only hashes are shuffled, and the bound on the sample makes it small enough to broadcast.
     """
-    known = docs.join(labels, "id").select("id", "label", F.xxhash64("text").alias("place"))
+    known = docs.select("id", F.xxhash64("text").alias("place")).join(labels, "id")
     different = stored(known.groupBy("place", "label").agg(F.min("id").alias("id")), "labelled")
     counts = {r["label"]: r["count"] for r in different.groupBy("label").count().collect()}
     parts = [different.filter(F.col("label") == label).orderBy("place").limit(rows_per_label).withColumn(
         "weight", F.lit(max(1.0, counts.get(label, 0) / rows_per_label))) for label in (0, 1)]
     chosen = parts[0].union(parts[1])
     return stored(
-        docs.join(chosen, "id").filter(F.xxhash64("text") == F.col("place")).dropDuplicates(["place", "label"])
+        docs.join(F.broadcast(chosen), "id").filter(F.xxhash64("text") == F.col("place")).dropDuplicates(["place", "label"])
         .select("text", "label", F.pmod("place", F.lit(FOLDS)).cast("int").alias("fold"), "weight"), "sample")
 
 
