@@ -41,22 +41,6 @@ def fit_in_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4)
         return list(pool.map(lambda t: t(), tasks))
 
 
-def first_rounds(model, rounds: int):
-    """The boosted-tree classifier that ``model`` was after its first ``rounds`` rounds."""
-    from pyspark.ml.classification import GBTClassificationModel
-
-    sc, fitted = SparkSession.active().sparkContext, model._java_obj
-    gateway, ml = sc._gateway, sc._jvm.org.apache.spark.ml
-    trees, weights = fitted.trees(), fitted.treeWeights()
-    n = min(rounds, len(weights))
-    some_trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n)
-    some_weights = gateway.new_array(sc._jvm.double, n)
-    for i in range(n):
-        some_trees[i], some_weights[i] = trees[i], weights[i]
-    start = ml.classification.GBTClassificationModel(f"{fitted.uid()}_{n}", some_trees, some_weights)
-    return GBTClassificationModel(start).setFeaturesCol(model.getFeaturesCol())
-
-
 def positive_probability(col: str = "probability") -> Column:
     """Second element of an MLlib probability (or raw score) vector."""
     from pyspark.ml.functions import vector_to_array

@@ -76,19 +76,6 @@ def test_grid_search_flags_one_best_setting(spark):
     assert out.loc[out["best"], "mean_gini"].iloc[0] == out["mean_gini"].max()
 
 
-def test_first_rounds_equal_a_shorter_fit(spark):
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
-
-    rows = spark.range(200).selectExpr("id % 17 AS a", "id % 5 AS b", "cast((id * 7) % 11 > 4 AS double) AS label")
-    rows = VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(rows)
-    long, short = (GBTClassifier(featuresCol="x", maxDepth=3, maxIter=n, seed=1).fit(rows) for n in (6, 2))
-    start = CM.L.first_rounds(long, 2)
-    probabilities = [[r["probability"][1] for r in m.transform(rows).sort("a", "b", "label").collect()]
-                     for m in (start, short, long)]
-    assert np.allclose(probabilities[0], probabilities[1]) and not np.allclose(probabilities[0], probabilities[2])
-
-
 def test_feature_importances_sum_to_one(spark):
     out = CM.run_claim_feature_importance(spark, os.path.join(os.environ["TEST_DATA_DIR"], SMALL)).toPandas()
     out = out.sort_values("rank")
