@@ -14,20 +14,32 @@ from pyspark.sql import functions as F
 ONES = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve",
         "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen", "nineteen"]
 TENS = ["", "", "twenty", "thirty", "forty", "fifty", "sixty", "seventy", "eighty", "ninety"]
-SCALES = ["", "thousand", "million", "billion", "trillion", "quadrillion"]
+SCALES = ["", "thousand", "million", "billion", "trillion", "quadrillion", "quintillion", "sextillion", "septillion", "octillion",
+          "nonillion", "decillion"]
 # Ordinal forms of the number words whose ordinal is irregular.
 IRREGULAR_ORDINALS = {"one": "first", "two": "second", "three": "third", "five": "fifth", "eight": "eighth",
                       "nine": "ninth", "twelve": "twelfth"}
+# Words of 0 to 99 and their ordinals.
+TWO_DIGITS = [ONES[n] if n < 20 else " ".join([TENS[n // 10], *([ONES[n % 10]] if n % 10 else [])]) for n in range(100)]
+ORDINALS = [" ".join([*head, IRREGULAR_ORDINALS.get(last, last.removesuffix("y") + ("ieth" if last.endswith("y") else "th"))])
+            for *head, last in (words.split() for words in TWO_DIGITS)]
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
 # Unit abbreviations and their spoken plural.
 UNITS = {"km": "kilometers", "m": "meters", "cm": "centimeters", "mm": "millimeters", "kg": "kilograms",
          "g": "grams", "mg": "milligrams", "lb": "pounds", "lbs": "pounds", "mi": "miles", "ft": "feet",
          "in": "inches", "mph": "miles per hour", "km/h": "kilometers per hour", "%": "percent",
          "ha": "hectares", "sq mi": "square miles", "km2": "square kilometers", "MB": "megabytes",
          "GB": "gigabytes", "kHz": "kilohertz", "MHz": "megahertz", "s": "seconds", "h": "hours"}
-# Currency symbols and their spoken names (plural).
+# Plurals whose singular is not made by dropping the 's'.
+IRREGULAR_SINGULARS = {"inches": "inch", "feet": "foot", "pence": "penny"}
+# Currency symbols, their spoken names and those of their hundredths (plural).
 CURRENCIES = {"$": "dollars", "US$": "dollars", "£": "pounds", "€": "euros"}
+HUNDREDTHS = {"$": "cents", "US$": "cents", "£": "pence", "€": "cents"}
 # Superscript and subscript digits folded to plain digits.
 SUPER_SUB_DIGITS = ("⁰¹²³⁴⁵⁶⁷⁸⁹₀₁₂₃₄₅₆₇₈₉", "01234567890123456789")
+# Longer integers are read digit by digit.
+MOST_DIGITS = 3 * len(SCALES)
+
 
 def _words(words: list[str]) -> Column:
     return F.array(*[F.lit(w) for w in words])
@@ -51,7 +63,7 @@ def below_thousand(n: Column) -> Column:
 
 
 def integer_words(digits: Column) -> Column:
-    """Words of a string of up to 18 digits, without 'and' or hyphens; '0' is 'zero'."""
+    """Words of a string of up to 36 digits, without 'and' or hyphens; '0' is 'zero'."""
     d = F.regexp_replace(digits, "^0+(?=.)", "")
     groups = F.ceil(F.length(d) / 3).cast("int")
     padded = F.lpad(d, groups * 3, "0")
@@ -68,8 +80,9 @@ def integer_words(digits: Column) -> Column:
 def cardinal(text: Column) -> Column:
     """'-1,234' -> 'minus one thousand two hundred thirty four'; NULL unless an integer."""
     s = F.regexp_replace(text, ",", "")
-    ok = s.rlike(r"^-?[0-9]{1,18}$")
-    words = integer_words(F.regexp_replace(s, "^-", ""))
+    ok = s.rlike(r"^-?[0-9]+$")
+    plain = F.regexp_replace(s, "^-", "")
+    words = F.when(F.length(plain) > MOST_DIGITS, digit_by_digit(plain)).otherwise(integer_words(plain))
     return F.when(ok, F.when(s.startswith("-"), F.concat(F.lit("minus "), words)).otherwise(words))
 
 
@@ -110,16 +123,58 @@ def ordinal(text: Column) -> Column:
 
 
 def year(text: Column) -> Column:
-    """Four-digit years read in pairs: 1915 -> 'nineteen fifteen', 2005 -> 'two thousand five'."""
-    ok = text.rlike("^[12][0-9]{3}$")
-    hi = F.substring(text, 1, 2).cast("int")
-    lo = F.substring(text, 3, 2).cast("int")
-    thousands = (hi % 10 == 0) & (lo < 10)
-    pairs = F.concat_ws(" ", below_thousand(hi),
-                        F.when(lo == 0, F.lit("hundred"))
-                        .when(lo < 10, F.concat(F.lit("o "), _word(ONES, lo)))
-                        .otherwise(below_thousand(lo)))
-    return F.when(ok, F.when(thousands, integer_words(text)).otherwise(pairs))
+    """Years 1000 to 2999 read in pairs: 1968 -> 'nineteen sixty eight', 2005 -> 'twenty o five', 1900 -> 'nineteen hundred'."""
+    century, rest = F.substring(text, 1, 2).try_cast("int"), F.substring(text, 3, 2).try_cast("int")
+    return F.when(text.rlike("^[12][0-9]{3}$"), F.concat_ws(
+        " ", _word(TWO_DIGITS, century),
+        F.when(rest == 0, "hundred").when(rest < 10, F.concat(F.lit("o "), _word(TWO_DIGITS, rest))).otherwise(_word(TWO_DIGITS, rest))))
+
+
+def decade(text: Column) -> Column:
+    """'1990s' -> 'nineteen nineties', '1900s' -> 'nineteen hundreds'."""
+    spoken = year(F.regexp_extract(text, "^([12][0-9]{2}0)s$", 1))
+    return F.regexp_replace(F.concat(spoken, F.lit("s")), "ys$", "ies")
+
+
+def written_date(text: Column) -> Column:
+    """'September 14, 1968' -> 'september fourteenth nineteen sixty eight'."""
+    shape = rf"^({'|'.join(MONTHS)}) (0?[1-9]|[12][0-9]|3[01]), ([12][0-9]{{3}})$"
+    day = F.regexp_extract(text, shape, 2).try_cast("int")
+    return F.when(text.rlike(shape), F.concat_ws(
+        " ", F.lower(F.regexp_extract(text, shape, 1)), _word(ORDINALS, day), year(F.regexp_extract(text, shape, 3))))
+
+
+def clock_time(text: Column) -> Column:
+    """'3:30' -> 'three thirty', '3:05' -> 'three o five', '3:00' -> 'three'."""
+    shape = "^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+    hour, minute = (F.regexp_extract(text, shape, i).try_cast("int") for i in (1, 2))
+    return F.when(text.rlike(shape), F.concat_ws(
+        " ", _word(TWO_DIGITS, hour), F.when((minute > 0) & (minute < 10), "o"), F.when(minute > 0, _word(TWO_DIGITS, minute))))
+
+
+def street_address(text: Column) -> Column:
+    """'1049 Bekain St' -> 'one zero four nine bekain street'."""
+    shape = r"^([0-9]+) (\S+) St$"
+    return F.when(text.rlike(shape), F.concat_ws(
+        " ", digit_by_digit(F.regexp_extract(text, shape, 1)), F.lower(F.regexp_extract(text, shape, 2)), F.lit("street")))
+
+
+def roman_ordinal(text: Column) -> Column:
+    """'XIV' -> 'the fourteenth', 'XIVth' -> 'fourteenth'; numerals up to 3999 in their usual form."""
+    shape = "^(?=[MDCLXVI])(M{0,3})(CM|CD|D?C{0,3})(XC|XL|L?X{0,3})(IX|IV|V?I{0,3})(th)?$"
+
+    def digit(group: int, one: str, five: str, ten: str) -> Column:
+        """Value of a group of numerals: its place in the list of all nine, 0 if it is empty."""
+        forms = [one, one * 2, one * 3, one + five, five, five + one, five + one * 2, five + one * 3, one + ten]
+        return F.array_position(_words(forms), F.regexp_extract(text, shape, group))
+
+    thousands, hundreds = F.length(F.regexp_extract(text, shape, 1)), digit(2, "C", "D", "M")
+    rest = 10 * digit(3, "X", "L", "C") + digit(4, "I", "V", "X")
+    number = F.concat_ws(
+        " ", F.when(thousands > 0, F.concat(_word(TWO_DIGITS, thousands), F.lit(" thousand"))),
+        F.when(hundreds > 0, F.concat(_word(TWO_DIGITS, hundreds), F.lit(" hundred"))), F.when(rest > 0, _word(ORDINALS, rest)))
+    return F.when(text.rlike(shape), F.concat(
+        F.when(text.endswith("th"), "").otherwise("the "), number, F.when(rest == 0, "th").otherwise("")))
 
 
 def decimal(text: Column) -> Column:
@@ -132,10 +187,10 @@ def decimal(text: Column) -> Column:
 
 
 def money(text: Column) -> Column:
-    """'$5' -> 'five dollars', '£3.50' -> 'three pounds fifty pence'-style amount with currency name."""
+    """'$5' -> 'five dollars', '$1' -> 'one dollar', '£3.50' -> 'three pounds fifty pence'."""
     sym = "|".join(_escape(s) for s in sorted(CURRENCIES, key=len, reverse=True))
     m = rf"^({sym})([0-9,]+)(\.([0-9]{{1,2}}))?\s*(million|billion)?$"
-    cur = F.create_map(*[x for k, v in CURRENCIES.items() for x in (F.lit(k), F.lit(v))])
+    names, hundredths = (F.create_map(*[F.lit(x) for pair in table.items() for x in pair]) for table in (CURRENCIES, HUNDREDTHS))
     symbol = F.regexp_extract(text, m, 1)
     whole = F.regexp_extract(text, m, 2)
     cents = F.regexp_extract(text, m, 4)
@@ -144,8 +199,15 @@ def money(text: Column) -> Column:
     return F.when(text.rlike(m), F.concat_ws(
         " ", cardinal(whole),
         F.when(scale != "", scale),
-        F.element_at(cur, symbol),
-        F.when(cents_words.isNotNull() & (cents_words != "zero"), F.concat(cents_words, F.lit(" cents")))))
+        _counted(F.element_at(names, symbol), (whole == "1") & (scale == "")),
+        F.when(cents_words.isNotNull() & (cents_words != "zero"),
+               F.concat_ws(" ", cents_words, _counted(F.element_at(hundredths, symbol), cents_words == "one")))))
+
+
+def _counted(plural: Column, single: Column) -> Column:
+    """A spoken plural, or its singular where ``single`` holds: 'miles per hour' -> 'mile per hour'."""
+    irregular = F.create_map(*[F.lit(x) for pair in IRREGULAR_SINGULARS.items() for x in pair])
+    return F.when(single, F.coalesce(F.element_at(irregular, plural), F.regexp_replace(plural, "s( per .*)?$", "$1"))).otherwise(plural)
 
 
 def _escape(s: str) -> str:
@@ -159,7 +221,8 @@ def measure(text: Column) -> Column:
     umap = F.create_map(*[x for k, v in UNITS.items() for x in (F.lit(k), F.lit(v))])
     num = F.regexp_extract(text, m, 1)
     unit = F.regexp_extract(text, m, 2)
-    return F.when(text.rlike(m), F.concat_ws(" ", F.coalesce(cardinal(num), decimal(num)), F.element_at(umap, unit)))
+    return F.when(text.rlike(m), F.concat_ws(
+        " ", F.coalesce(cardinal(num), decimal(num)), _counted(F.element_at(umap, unit), num.isin("1", "-1"))))
 
 
 def fraction(text: Column) -> Column:
@@ -198,13 +261,15 @@ def by_class(cls: Column, text: Column) -> Column:
     return (F.when(cls == "CARDINAL", cardinal(text))
             .when(cls == "DIGIT", digits(text))
             .when(cls == "LETTERS", letters(text))
-            .when(cls == "ORDINAL", ordinal(text))
-            .when(cls == "DATE", F.coalesce(year(text), cardinal(text)))
+            .when(cls == "ORDINAL", F.coalesce(ordinal(text), roman_ordinal(text)))
+            .when(cls == "DATE", F.coalesce(year(text), written_date(text), decade(text), cardinal(text)))
+            .when(cls == "TIME", clock_time(text))
             .when(cls == "DECIMAL", decimal(text))
             .when(cls == "MONEY", money(text))
             .when(cls == "MEASURE", measure(text))
             .when(cls == "FRACTION", fraction(text))
-            .when(cls.isin("TELEPHONE", "ADDRESS"), telephone(text))
+            .when(cls == "ADDRESS", F.coalesce(street_address(text), telephone(text)))
+            .when(cls == "TELEPHONE", telephone(text))
             .when(cls == "ELECTRONIC", electronic(text)))
 
 
@@ -214,6 +279,7 @@ def by_pattern(text: Column) -> Column:
     plain_int = t.rlike("^[0-9]+$")
     small = plain_int & (F.length(t) <= 4) & (t.cast("long") <= 1000)
     return F.coalesce(
+        decade(t),
         measure(t),
         F.when(t.startswith("$"), money(t)),
         decimal(t),

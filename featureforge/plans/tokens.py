@@ -215,6 +215,20 @@ SELECT sentence_id, token_id, list_concat([-1], prev, [-1], code, [-1], nxt, [-1
 """
 
 
+def run_speak_dates_times_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that are dates, times, street addresses or Roman ordinals, spoken by rule.
+
+    ``agrees`` tells whether the rule gives the spoken form of the table. Tokens of these classes that
+    are written otherwise have no row.
+    """
+    text, cls = F.col("before"), F.col("class")
+    spoken = (F.when(cls == "DATE", F.coalesce(S.year(text), S.written_date(text))).when(cls == "TIME", S.clock_time(text))
+              .when(cls == "ADDRESS", S.street_address(text)).when(cls == "ORDINAL", S.roman_ordinal(text)))
+    rows = tokens(spark, data_dir).filter(cls.isin("DATE", "TIME", "ADDRESS", "ORDINAL")).withColumn("spoken", spoken)
+    return rows.filter(F.col("spoken").isNotNull()).select(
+        *TOKEN_KEY, "class", "before", "spoken", F.coalesce(F.col("spoken") == F.col("after"), F.lit(False)).alias("agrees"))
+
+
 def _normalize(t: DataFrame, rule, by_class_scope: bool) -> DataFrame:
     """Dictionary (learned on training sentences) first, then ``rule`` on the distinct misses.
 

@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import compare_with_sql, data_dir, odd_dir
+from featureforge.functions import spoken as S
 from featureforge.plans import tokens as T
 
 CASES = [
@@ -58,13 +60,10 @@ def test_tab_separated_shards_round_trip(spark):
 
 
 def test_class_rules_on_made_up_values(spark):
-    from pyspark.sql import functions as F
-
-    from featureforge.functions import spoken as S
 
     cases = {("CARDINAL", "268,685"): "two hundred sixty eight thousand six hundred eighty five",
              ("CARDINAL", "-12"): "minus twelve", ("CARDINAL", "1000000"): "one million",
-             ("DATE", "1915"): "nineteen fifteen", ("DATE", "2005"): "two thousand five",
+             ("DATE", "1915"): "nineteen fifteen", ("DATE", "2005"): "twenty o five",
              ("ORDINAL", "21st"): "twenty first", ("ORDINAL", "40th"): "fortieth",
              ("LETTERS", "A.B.C."): "a b c", ("DIGIT", "007"): "zero zero seven",
              ("DECIMAL", "3.14"): "three point one four", ("MONEY", "$3.50"): "three dollars fifty cents",
@@ -146,3 +145,32 @@ def test_shards_keep_a_quote_token(spark, tmp_path):
     (tmp_path / "part.tsv").write_text("\n".join(rows) + "\n")
     found = T.read_token_shards(spark, str(tmp_path)).sort("token_id").collect()
     assert [(r["before"], r["after"]) for r in found] == [("a", "a"), ('"', "sil"), ("b", "b")]
+
+
+def test_dates_times_addresses_and_roman_numerals(spark):
+    cases = {
+        ("DATE", "1968"): "nineteen sixty eight", ("DATE", "1905"): "nineteen o five", ("DATE", "1900"): "nineteen hundred",
+        ("DATE", "2000"): "twenty hundred", ("DATE", "1010"): "ten ten", ("DATE", "September 14, 1968"): "september fourteenth nineteen sixty eight",
+        ("DATE", "May 31, 2020"): "may thirty first twenty twenty", ("DATE", "1990s"): "nineteen nineties", ("DATE", "May 32, 2020"): None,
+        ("TIME", "3:30"): "three thirty", ("TIME", "3:05"): "three o five", ("TIME", "12:00"): "twelve", ("TIME", "3:60"): None,
+        ("ADDRESS", "1049 Bekain St"): "one zero four nine bekain street", ("ADDRESS", "7 Two Names St"): None,
+        ("ORDINAL", "XIV"): "the fourteenth", ("ORDINAL", "XIVth"): "fourteenth", ("ORDINAL", "MMM"): "the three thousandth",
+        ("ORDINAL", "MCMXC"): "the one thousand nine hundred ninetieth", ("ORDINAL", "IIII"): None, ("ORDINAL", "th"): None, ("ORDINAL", ""): None,
+        ("MONEY", "$1"): "one dollar", ("MONEY", "£3.50"): "three pounds fifty pence", ("MONEY", "£2.01"): "two pounds one penny",
+        ("MONEY", "$1 million"): "one million dollars", ("MEASURE", "1 km"): "one kilometer", ("MEASURE", "1 mph"): "one mile per hour",
+        ("MEASURE", "1 ft"): "one foot", ("MEASURE", "2 sq mi"): "two square miles", ("CARDINAL", "1" + "0" * 18): "one quintillion",
+        ("CARDINAL", "7" * 37): " ".join(["seven"] * 37),
+    }
+    df = spark.createDataFrame([(c, t) for c, t in cases], "c string, t string")
+    assert {(r.c, r.t): r.o for r in df.select("c", "t", S.by_class(F.col("c"), F.col("t")).alias("o")).collect()} == cases
+    decade = spark.createDataFrame([("1990s",)], "t string").select(S.by_pattern(F.col("t")).alias("o")).first()
+    assert decade["o"] == "nineteen nineties"
+
+
+def test_rules_agree_with_the_table(spark):
+    found = T.run_speak_dates_times_addresses(spark, data_dir()).toPandas()
+    table = spark.read.parquet(f"{data_dir()}/spoken_tokens.parquet").toPandas()
+    expected = table[table["class"].isin(["DATE", "TIME", "ADDRESS"])]
+    assert len(found) == len(expected) and found["agrees"].mean() > 0.97
+    merged = found.merge(table, on=["sentence_id", "token_id"])
+    assert ((merged["spoken"] == merged["after"]) == merged["agrees"]).all()
