@@ -78,6 +78,18 @@ def random_projection_matrix(d: int, k: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).normal(0.0, 1.0 / np.sqrt(k), size=(d, k))
 
 
+def sparse_projection_matrix(d: int, k: int, seed: int) -> np.ndarray:
+    """Projection matrix that is zero but for a share of 1/sqrt(d), with entries of mean 0 and variance 1/k."""
+    rng = np.random.default_rng(seed)
+    signs = np.where(rng.random((d, k)) < 0.5, -1.0, 1.0)
+    return np.where(rng.random((d, k)) < d**-0.5, signs * (d**0.5 / k) ** 0.5, 0.0)
+
+
+def sparse_projection(cols: Sequence[str], matrix: np.ndarray) -> Column:
+    """The row times ``matrix`` as one array column; zero entries take no work."""
+    return F.array(*[sum((F.col(c) * float(w) for c, w in zip(cols, weights) if w), F.lit(0.0)) for weights in matrix.T])
+
+
 def _decorrelate(w: np.ndarray) -> np.ndarray:
     vals, vecs = np.linalg.eigh(w @ w.T)
     return vecs @ np.diag(1.0 / np.sqrt(np.maximum(vals, 1e-12))) @ vecs.T @ w
