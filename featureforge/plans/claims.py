@@ -486,14 +486,14 @@ def blend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", F.coalesce("arithmetic", "_m").alias("target"))
 
 
-def publish_csv(spark: SparkSession, df: DataFrame, root: str) -> str:
+def publish_csv(spark: SparkSession, df: DataFrame, root: str, **options: str) -> str:
     """Write a headed CSV folder of its own for this run, then name it in the file ``<root>/current``.
 
     That file is replaced in one step, so a reader who follows it always finds a complete output.
     Earlier outputs stay where they are.
     """
     path = f"{root}/run-{uuid.uuid4().hex}/submission.csv"
-    df.write.option("header", "true").csv(path)
+    df.write.options(header="true", **options).csv(path)
     replace_text_file(spark, f"{root}/current", path)
     return path
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from featureforge.functions import spoken as S
 from featureforge.functions.columns import join_null_safe
+from featureforge.plans.claims import publish_csv
 from featureforge.session import run_path
 from featureforge.sources.tables import SCHEMAS, read_csv_table, read_table
 
@@ -334,3 +335,37 @@ def run_token_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per true class of the held-out tokens: tokens, correct class predictions and accuracy."""
     t = tokens(spark, data_dir)
     return token_class_accuracy(run_token_class_model(spark, data_dir), t)
+
+
+def corrected_forms(test: DataFrame, predicted: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Spoken forms by rule, replaced where the dictionary knows the written form in the predicted class.
+
+    ``test`` has token keys and ``before``, ``predicted`` their classes. The rule runs once per distinct
+    written form. A token keeps its written form where no pattern applies.
+    """
+    forms = test.select("before").distinct().withColumn("base", F.coalesce(S.by_pattern(F.col("before")), "before"))
+    rows = test.join(predicted.withColumnRenamed("predicted", "class"), TOKEN_KEY)
+    corrections = dictionary.filter(F.col("scope") != "all").select(F.col("scope").alias("class"), "before", F.col("after").alias("correction"))
+    return join_null_safe(rows, forms, ["before"], "left").join(corrections, ["class", "before"], "left").select(
+        *TOKEN_KEY, "class", "before", "base", F.coalesce("correction", "base").alias("after"), F.col("correction").isNotNull().alias("corrected"))
+
+
+def run_corrected_token_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spoken form of every held-out token from its written form alone, published as a headed CSV (id,after).
+
+    Classes and corrections are learned from the other sentences. The shares of right forms before and
+    after the corrections go to ``<work>/corrected_token_submission/<run>/report``.
+    """
+    base = run_path(spark, "corrected_token_submission")
+    t = tokens(spark, data_dir)
+    held_out = is_test_sentence(F.col("sentence_id"))
+    test = t.filter(held_out).dropDuplicates(TOKEN_KEY)
+    corrected_forms(test.select(*TOKEN_KEY, "before"), run_token_class_model(spark, data_dir).dropDuplicates(TOKEN_KEY),
+                    learn_dictionary(t.filter(~held_out))).write.parquet(f"{base}/forms")
+    found = spark.read.parquet(f"{base}/forms")
+    right = found.join(test.select(*TOKEN_KEY, F.col("after").alias("given")), TOKEN_KEY)
+    right.agg(F.count(F.lit(1)).alias("tokens"), F.avg((F.col("base") == F.col("given")).cast("int")).alias("right_before"),
+              F.avg((F.col("after") == F.col("given")).cast("int")).alias("right_after")).write.parquet(f"{base}/report")
+    rows = found.select(F.concat_ws("_", "sentence_id", "token_id").alias("id"), "class", "before", "base", "after", "corrected")
+    publish_csv(spark, rows.select("id", "after"), base, quoteAll="true", escape='"')
+    return rows

@@ -174,3 +174,23 @@ def test_rules_agree_with_the_table(spark):
     assert len(found) == len(expected) and found["agrees"].mean() > 0.97
     merged = found.merge(table, on=["sentence_id", "token_id"])
     assert ((merged["spoken"] == merged["after"]) == merged["agrees"]).all()
+
+
+def test_corrections_follow_the_predicted_class(spark):
+    test = spark.createDataFrame([(5, 0, "IV"), (5, 1, "12 km"), (10, 0, 'a "b"'), (10, 1, "IV")], "sentence_id long, token_id int, before string")
+    classes = spark.createDataFrame([(5, 0, "ORDINAL"), (5, 1, "PLAIN"), (10, 0, "PLAIN"), (10, 1, "PLAIN")], "sentence_id long, token_id int, predicted string")
+    known = spark.createDataFrame([("ORDINAL", "IV", "the fourth"), ("all", "IV", "four"), ("PLAIN", "iv", "no")], "scope string, before string, after string")
+    found = {(r.sentence_id, r.token_id): (r.base, r.after, r.corrected) for r in T.corrected_forms(test, classes, known).collect()}
+    assert found == {(5, 0): ("IV", "the fourth", True), (5, 1): ("twelve kilometers", "twelve kilometers", False),
+                     (10, 0): ('a "b"', 'a "b"', False), (10, 1): ("IV", "IV", False)}
+
+
+def test_corrected_submission_covers_held_out_tokens(spark):
+    folder = data_dir("sf0.001")
+    found = T.run_corrected_token_submission(spark, folder).toPandas().set_index("id")
+    table = T.tokens(spark, folder).toPandas().query("sentence_id % 5 == 0")
+    given = dict(zip(table["sentence_id"].astype(str) + "_" + table["token_id"].astype(str), table["after"]))
+    assert set(found.index) == set(given) and found["corrected"].any()
+    right = [(found[c] == [given[i] for i in found.index]).mean() for c in ("base", "after")]
+    assert right[1] > right[0]
+    assert (found.loc[~found["corrected"], "after"] == found.loc[~found["corrected"], "base"]).all()
