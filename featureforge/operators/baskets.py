@@ -273,23 +273,14 @@ def target_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def reorder_candidates(orders: DataFrame, lines: DataFrame, hist: DataFrame) -> DataFrame:
-    """One row per (target order, previously bought product) with the reorder label.
-
-    label is 1 when the (train) target order holds the product with reordered 1, 0 otherwise on
-    train orders and NULL on test orders.
-    """
+def candidates(orders: DataFrame, hist: DataFrame) -> DataFrame:
+    """One row per (target order, previously bought product) with what the history says about it."""
     up = hist.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("order_number").alias("last_order")
     )
     n = prior_orders(orders).groupBy("user_id").agg(F.count(F.lit(1)).alias("user_orders"))
-    tgt = target_orders(orders)
-    truth = lines.filter(F.col("reordered") == 1).select("order_id", "product_id", F.lit(1).alias("_hit"))
-    cand = up.join(n, "user_id").join(tgt, "user_id")
-    cand = cand.join(truth, ["order_id", "product_id"], "left")
-    return cand.select(
+    return up.join(n, "user_id").join(target_orders(orders), "user_id").select(
         "order_id", "user_id", "product_id", "eval_set",
-        F.when(F.col("eval_set") == "train", F.coalesce("_hit", F.lit(0))).cast("tinyint").alias("label"),
         F.col("n").cast("long").alias("n"),
         safe_div("n", "user_orders").alias("order_rate"),
         (F.col("user_orders") - F.col("last_order")).cast("int").alias("orders_since_last"),
@@ -298,6 +289,18 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame, hist: DataFrame) ->
     )
 
 
+def reorder_candidates(orders: DataFrame, lines: DataFrame, hist: DataFrame) -> DataFrame:
+    """The candidates with their reorder label.
+
+    label is 1 when the (train) target order holds the product with reordered 1, 0 otherwise on
+    train orders and NULL on test orders.
+    """
+    truth = lines.filter(F.col("reordered") == 1).select("order_id", "product_id", F.lit(1).alias("_hit"))
+    cand = candidates(orders, hist)
+    label = F.when(F.col("eval_set") == "train", F.coalesce("_hit", F.lit(0))).cast("tinyint").alias("label")
+    return cand.join(truth, ["order_id", "product_id"], "left").select(*cand.columns[:4], label, *cand.columns[4:])
+
+
 def truth_baskets(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """For each train order: array of products with reordered 1 (empty array if none)."""
     tr = orders.filter(F.col("eval_set") == "train").select("order_id")
@@ -342,26 +345,25 @@ def mean_set_f1(baskets: DataFrame, pred_col: str = "products", truth_col: str =
 def threshold_sweep(orders: DataFrame, lines: DataFrame, cand: DataFrame, thresholds: list[float]) -> DataFrame:
     """Mean per-order F1 and mean basket size at each threshold, without building baskets.
 
-    Per (threshold, order) only counts are needed: predicted items, true positives and the
-    truth size; an empty prediction or truth stands for the single token 'None'.
+    One pass over the candidates counts, per order, the predicted items and true positives of every
+    threshold; an empty prediction or truth stands for the single token 'None'.
     """
     users = prior_orders(orders).select("user_id").distinct()
     tr = target_orders(orders).filter(F.col("eval_set") == "train").join(users, "user_id", "left_semi")
     truth = truth_baskets(orders, lines).select("order_id", F.size("truth_ids").alias("tsize"))
-    grid = F.array(*[F.lit(float(t)) for t in thresholds])
-    c = cand.filter(F.col("eval_set") == "train").select(
-        "order_id", "order_rate", "label", F.explode(grid).alias("threshold"))
-    per = c.groupBy("threshold", "order_id").agg(
-        F.count_if(F.col("order_rate") > F.col("threshold")).alias("p"),
-        F.count_if((F.col("order_rate") > F.col("threshold")) & (F.col("label") == 1)).alias("tp"),
-    )
-    base = tr.select("order_id", F.explode(grid).alias("threshold"))
-    per = base.join(per, ["threshold", "order_id"], "left").join(truth, "order_id", "left").fillna(0, ["p", "tp"])
-    f1 = (F.when((F.col("p") == 0) & (F.col("tsize") == 0), F.lit(1.0))
-          .when((F.col("p") == 0) | (F.col("tsize") == 0), F.lit(0.0))
-          .otherwise(2.0 * F.col("tp") / (F.col("p") + F.col("tsize"))))
-    size = F.when(F.col("p") == 0, F.lit(1)).otherwise(F.col("p"))
-    return per.groupBy("threshold").agg(F.avg(f1).alias("mean_f1"), F.avg(size).cast("double").alias("mean_size"))
+    over = [F.col("order_rate") > float(t) for t in thresholds]
+    counts = [F.struct(F.count_if(hit).alias("p"), F.count_if(hit & (F.col("label") == 1)).alias("tp")) for hit in over]
+    per = cand.filter(F.col("eval_set") == "train").groupBy("order_id").agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)])
+    per = tr.select("order_id").join(per, "order_id", "left").join(truth, "order_id", "left")
+    means = []
+    for i, t in enumerate(thresholds):
+        p, tp = (F.coalesce(F.col(f"c{i}")[name], F.lit(0)) for name in ("p", "tp"))
+        f1 = (F.when((p == 0) & (F.col("tsize") == 0), 1.0).when((p == 0) | (F.col("tsize") == 0), 0.0)
+              .otherwise(2.0 * tp / (p + F.col("tsize"))))
+        means.append(F.struct(F.lit(float(t)).alias("threshold"), F.avg(f1).alias("mean_f1"),
+                              F.avg(F.greatest(p, F.lit(1))).cast("double").alias("mean_size")).alias(f"t{i}"))
+    found = per.agg(F.count(F.lit(1)).alias("orders"), *means).filter("orders > 0")
+    return found.select(F.inline(F.array(*[f"t{i}" for i in range(len(thresholds))])))
 
 
 _F1_RESULT = T.StructType([

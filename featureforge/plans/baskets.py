@@ -233,7 +233,7 @@ REORDER_CANDIDATES_SQL = CANDIDATES_CTE + "SELECT * FROM cand"
 def run_threshold_baskets(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
     """Per target order: products whose order-rate score exceeds the threshold, or 'None'."""
     orders, lines, hist = _inputs(spark, data_dir)
-    cand = B.reorder_candidates(orders, lines, hist)
+    cand = B.candidates(orders, hist)
     return B.baskets_by_threshold(orders, lines, cand, threshold)
 
 
@@ -253,8 +253,8 @@ def run_above_mean_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     Every candidate of an order shares the denominator N of ``order_rate = n / N``, so the test
     ``score >= mean`` is evaluated exactly as ``n * count >= sum(n)``.
     """
-    orders, lines, hist = _inputs(spark, data_dir)
-    cand = B.reorder_candidates(orders, lines, hist)
+    orders, _, hist = _inputs(spark, data_dir)
+    cand = B.candidates(orders, hist)
     w = Window.partitionBy("order_id")
     kept = cand.withColumn("_sum", F.sum("n").over(w)).withColumn("_cnt", F.count(F.lit(1)).over(w))
     kept = kept.filter(F.col("n") * F.col("_cnt") >= F.col("_sum"))
@@ -304,8 +304,8 @@ FROM t JOIN ot USING (order_id) GROUP BY order_id, threshold
 
 def run_expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target order: the top-k prefix and 'None' choice that maximise expected F1."""
-    orders, lines, hist = _inputs(spark, data_dir)
-    cand = B.reorder_candidates(orders, lines, hist)
+    orders, _, hist = _inputs(spark, data_dir)
+    cand = B.candidates(orders, hist)
     return B.expected_f1_choice(cand, "order_rate")
 
 
