@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Sequence
 from string import punctuation
 
 from tokenizers import Tokenizer
 
-#: A space followed by white space or the end: there a tokenizer that keeps spaces may join them.
-JOINED_SPACES = re.compile(r" (?:\s|\Z)")
-
-
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -39,7 +34,11 @@ class _WordIds(dict):
     def full(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes | None:
+        if self.lead and not word[:1].strip():
+            # Behind a space comes white space or the end: there a tokenizer that keeps spaces may join them.
+            self[word] = None
+            return None
         before, line_end, after = word.partition("\n")
         if line_end and after[:1].strip():
             return self[before] + self.line_end + self.at_start[after]
@@ -65,28 +64,30 @@ class WordCachingEncoder:
 
     These tokenizers never join characters across the start of a white-space run, so a text is cut
     before its single spaces and each distinct word is encoded once. The cache is emptied when it
-    reaches ``most_words``. Special tokens written out in a text are ordinary text.
+    reaches ``most_words``. Texts that spell out a special token, or in which spaces may join, are
+    encoded as a whole.
     """
 
     def __init__(self, definition: str, most_words: int = 1 << 19):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self.first = _WordIds(self.tokenizer, "")
-        self.keeps_spaces = self.first.full("a b") != self.first.full("a") + self.first.full("b")
-        self.later = _WordIds(self.tokenizer, " ", self.first) if self.keeps_spaces else self.first
+        keeps_spaces = self.first.full("a b") != self.first.full("a") + self.first.full("b")
+        self.later = _WordIds(self.tokenizer, " ", self.first) if keeps_spaces else self.first
+
+    def _encoded(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return self.first.full(text)
+        first, *later = text.split(" ")
+        parts = list(map(self.later.__getitem__, later))
+        return self.first.full(text) if None in parts else self.first[first] + b"".join(parts)
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers in a row; null counts as empty."""
         result = []
         for text in texts:
-            if not text:
-                result.append(b"")
-            elif self.keeps_spaces and JOINED_SPACES.search(text):
-                result.append(self.first.full(text))
-            else:
-                first, *later = text.split(" ")
-                result.append(self.first[first] + b"".join(map(self.later.__getitem__, later)))
+            result.append(self._encoded(text) if text else b"")
             for words in (self.first, self.later):
                 if len(words) > self.most_words:
                     words.clear()

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureforge.llm.storage import create_file, new_folder, open_file, stored
@@ -80,13 +80,17 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, payload
 
 
+def _digest(payload_col: str) -> Column:
+    return F.sha2(F.col(payload_col).cast("binary"), 256)
+
+
 def revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes: int) -> DataFrame:
-    """``(id, refers_to)`` of the pages whose payload a page with a larger id has too."""
+    """``(id, digest, refers_to)`` of the pages whose payload a page with a larger id has too."""
     digests = stored(
         pages.filter(F.octet_length(payload_col) >= least_bytes)
-        .select(F.col(id_col).cast("long").alias("id"), F.sha2(F.col(payload_col).cast("binary"), 256).alias("digest")), "payload-digests")
+        .select(F.col(id_col).cast("long").alias("id"), _digest(payload_col).alias("digest")), "payload-digests")
     shared = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).filter("pages > 1")
-    return digests.join(shared, "digest").filter(F.col("id") < F.col("refers_to")).select("id", "refers_to").distinct()
+    return digests.join(shared, "digest").filter(F.col("id") < F.col("refers_to")).select("id", "digest", "refers_to").distinct()
 
 
 def _writer(folder: str, file_bytes: int, date: str):
@@ -149,9 +153,9 @@ def write_archives(
     folder = new_folder(pages.sparkSession, "archives")
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     known = stored(revisits(rows, "id", "html", least_revisit_bytes), "revisits")
-    # A row that repeats an id with another payload is no revisit: only payloads long enough are asked.
-    linked = rows.join(known, "id", "left").select(
-        "id", "url", "html", F.when(F.octet_length("html") >= least_revisit_bytes, F.col("refers_to")).alias("refers_to"))
+    # Rows may repeat an id with other payloads, so a revisit is known by both.
+    digest = F.when(F.octet_length("html") >= least_revisit_bytes, _digest("html"))
+    linked = rows.withColumn("digest", digest).join(known, ["id", "digest"], "left").select("id", "url", "html", "refers_to")
     return stored(linked.mapInArrow(_writer(folder, file_bytes, date), "path string, records long"), "archive-list")
 
 

@@ -29,7 +29,6 @@ def odd_texts(n: int = 150) -> list[str | None]:
 
 def reference_ids(name: str, texts: list[str | None], end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [end_id] for t in texts]
 
 

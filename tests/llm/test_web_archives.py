@@ -15,7 +15,8 @@ from featureforge.llm.web_archives import ArchiveError, read_archives, read_reco
 def made_up_pages() -> list[tuple]:
     long, other = "<p>ñ</p>\r\n\r\n" * 200, "x" * 1000
     html = [None, "", "short", "short", long, long, long, other, other, "x" * 999, "x" * 999, "y" * 300000]
-    return [(i, f"http://example.com/{i}\n", h, 5) for i, h in enumerate(html)] + [(None, None, long, 5), (0, None, "again", 5)]
+    return [(i, f"http://example.com/{i}\n", h, 5) for i, h in enumerate(html)] + [
+        (None, None, long, 5), (0, None, "again", 5), (3, None, other, 5), (3, None, long, 5), (3, None, "z" * 2000, 5)]
 
 
 @pytest.mark.parametrize("file_bytes", [1, 64 << 20])
