@@ -129,22 +129,24 @@ def _evidence(toxic: Column, clean: Column, all_toxic: Column, all_clean: Column
 def learn_lexicons(sample: DataFrame, strong: float = 30.0, weak: float = 12.0, most_words: int = 5000) -> list[dict[str, int]]:
     """Graded words: one lexicon without each fold, then one of all folds.
 
-    ``sample`` has ``(text, label, fold)``. The ``most_words`` with the strongest evidence are kept.
+    ``sample`` has ``(text, label, fold)``. A strong word has much evidence and stands nearly only in toxic
+    texts, a weak one mostly; common words of a language with more toxic texts are neither. The
+    ``most_words`` with the strongest evidence are kept.
     """
     labels = range(2)
     totals = {(r["fold"], r["label"]): r["count"] for r in sample.groupBy("fold", "label").count().collect()}
     counted = sample.select("fold", "label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).filter(
         "word <> ''").groupBy("word").agg(*[
             F.count_if((F.col("fold") == fold) & (F.col("label") == label)).alias(f"n{label}_{fold}") for fold in range(FOLDS) for label in labels])
-    grades = []
+    lexicons, evidence = [], None
     for left_out in [*range(FOLDS), None]:
         folds = [f for f in range(FOLDS) if f != left_out]
         clean, toxic = (sum(F.col(f"n{label}_{f}") for f in folds) for label in labels)
         evidence = _evidence(toxic, clean, *(F.lit(float(sum(totals.get((f, label), 0) for f in folds)) or 1.0) for label in (1, 0)))
-        grades.append(evidence.alias(f"evidence_{left_out}"))
-    words = counted.select("word", *grades).filter(F.greatest(*[f"evidence_{f}" for f in [*range(FOLDS), None]]) >= weak)
-    rows = words.orderBy(F.desc("evidence_None"), "word").limit(most_words).collect()
-    return [{r["word"]: STRONG if r[1 + n] >= strong else WEAK for r in rows if r[1 + n] >= weak} for n in range(FOLDS + 1)]
+        lexicons.append(F.when((evidence >= strong) & (toxic >= 19 * clean), STRONG).when((evidence >= weak) & (toxic >= clean), WEAK).otherwise(0))
+    words = counted.select("word", evidence.alias("evidence"), F.array(*lexicons).alias("grades")).filter(F.array_max("grades") > 0)
+    rows = words.orderBy(F.desc("evidence"), "word").limit(most_words).collect()
+    return [{r["word"]: r["grades"][n] for r in rows if r["grades"][n]} for n in range(FOLDS + 1)]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
