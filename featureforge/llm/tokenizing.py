@@ -80,8 +80,10 @@ class WordCachingEncoder:
         if any(token in text for token in self.special):
             return self.first.full(text)
         first, *later = text.split(" ")
-        parts = list(map(self.later.__getitem__, later))
-        return self.first.full(text) if None in parts else self.first[first] + b"".join(parts)
+        try:
+            return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        except TypeError:  # One of the words has no ids of its own.
+            return self.first.full(text)
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers in a row; null counts as empty."""
