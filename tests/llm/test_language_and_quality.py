@@ -8,7 +8,7 @@ import numpy as np
 from conftest import data_dir
 
 from featureforge.llm.languages import ByteNetwork, learn_and_identify, run_identify_languages, train_network, windows
-from featureforge.llm.quality import run_score_quality, score_quality
+from featureforge.llm.quality import QuadraticDiscriminant, run_score_quality, score_quality
 
 
 def is_held_out(doc_id: int) -> bool:
@@ -76,3 +76,16 @@ def test_windows_cover_every_byte():
     parts, text, used = windows(data, np.cumsum([0, *map(len, texts)]))
     assert text.tolist() == [0, 1, 2, 2, 3] and used.tolist() == [0, 256, 256, 1, 1]
     assert b"".join(p.tobytes()[:n] for p, n in zip(parts, used)) == b"".join(texts)
+
+
+def test_quality_score_compares_two_normal_densities():
+    rng = np.random.default_rng(2)
+    counts, means, rows = np.array([30.0, 10.0]), rng.normal(size=(2, 4)), rng.normal(size=(50, 4))
+    covariances = np.array([np.cov(rng.normal(size=(4, 9))) for _ in range(2)])
+    density = []
+    for count, mean, covariance in zip(counts, means, covariances):
+        shrunk = 0.8 * covariance + 0.2 * np.diag(np.diag(covariance)) + 1e-3 * np.eye(4)
+        distance = [(row - mean) @ np.linalg.inv(shrunk) @ (row - mean) for row in rows]
+        density.append(count * np.exp(-np.array(distance) / 2) / np.sqrt(np.linalg.det(shrunk)))
+    found = QuadraticDiscriminant(counts, means, covariances, shrinkage=0.2).score(rows)
+    assert np.allclose(found, density[1] / (density[0] + density[1]))
