@@ -41,6 +41,18 @@ def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query as soon as it ends, for jobs that store what they read again."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
     """``work`` for ``mapInArrow``, giving the memory it has freed back to the system when a task ends.
 
