@@ -373,12 +373,13 @@ _F1_RESULT = T.StructType([
 ])
 
 
-def best_expected_f1(probs) -> tuple[int, bool, float]:
+def best_expected_f1(probs, none_alone: bool = False) -> tuple[int, bool, float]:
     """Top-k size and None flag maximising expected F1 for independent probabilities.
 
     ``probs`` must be sorted in descending order. Let A be the hits among the k chosen items and
     B the hits among the rest. The expected F1 is sum_a P(A=a) * 2a * E[1/(k + c + a + B)] with
-    c = 1 when 'None' is added, plus P(no hit) * 2/(k+2) in that case. P(A=a) is built forward,
+    c = 1 when 'None' is added, plus P(no hit) * 2/(k+2) in that case. With ``none_alone``, 'None'
+    is never added to items. P(A=a) is built forward,
     E[1/(m + B)] backward (B gains one Bernoulli per step), which is O(n^2) overall.
     """
     p = np.asarray(probs, dtype=float)
@@ -408,7 +409,7 @@ def best_expected_f1(probs) -> tuple[int, bool, float]:
             pk = p[k - 1]
             g[:-1] = pk * g[1:] + (1.0 - pk) * g[:-1]
     # Preference on ties: with 'None' first, then the smaller k.
-    options = [(k, True, results[k][1]) for k in range(n + 1)]
+    options = [(k, True, results[k][1]) for k in range(1 if none_alone else n + 1)]
     options += [(k, False, results[k][0]) for k in range(1, n + 1)]
     top = max(v for _, _, v in options)
     for k, with_none, v in options:
@@ -417,7 +418,7 @@ def best_expected_f1(probs) -> tuple[int, bool, float]:
     return 0, True, results[0][1]
 
 
-def expected_f1_choice(scored: DataFrame, score_col: str = "order_rate") -> DataFrame:
+def expected_f1_choice(scored: DataFrame, score_col: str = "order_rate", none_alone: bool = False) -> DataFrame:
     """Per order: the chosen products, k, None flag and expected F1 (Arrow-batched step).
 
     Candidates of one order are gathered, sorted by (score desc, product_id asc) and passed to
@@ -425,7 +426,7 @@ def expected_f1_choice(scored: DataFrame, score_col: str = "order_rate") -> Data
     """
     @F.pandas_udf(_F1_RESULT)
     def choose(ps: pd.Series) -> pd.DataFrame:
-        rows = [best_expected_f1(list(x)) for x in ps]
+        rows = [best_expected_f1(list(x), none_alone) for x in ps]
         return pd.DataFrame(rows, columns=["k", "with_none", "expected_f1"])
 
     # The per-order search is CPU-bound Python on little data: a fixed partition count keeps it

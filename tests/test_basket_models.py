@@ -24,10 +24,9 @@ def test_next_basket_model_chooses_only_candidates(spark):
     cand = BK.run_reorder_candidates(spark, folder).toPandas()
     allowed = cand.groupby("order_id")["product_id"].apply(lambda s: {str(x) for x in s}).to_dict()
     for oid, text in zip(out["order_id"], out["products"]):
-        ids = [t for t in text.split(" ") if t != "None"]
-        assert set(ids) <= allowed.get(oid, set()), (oid, text)
-        assert text.split(" ") == sorted(set(text.split(" ")) - {"None"}, key=int) + (
-            ["None"] if "None" in text.split(" ") else [])
+        ids = text.split(" ")
+        assert text == "None" or set(ids) <= allowed.get(oid, set()), (oid, text)
+        assert text == "None" or ids == sorted(set(ids), key=int)
 
 
 def test_item_embeddings_cover_every_bought_product(spark):

@@ -87,3 +87,11 @@ def test_expected_f1_query_is_consistent(spark):
         toks = r["products"].split(" ")
         assert (toks[-1] == "None") == bool(r["with_none"])
         assert len([t for t in toks if t != "None"]) == r["k"]
+
+
+@pytest.mark.parametrize("probs", [[0.3, 0.2], [0.9, 0.5, 0.1], [0.45, 0.4, 0.4], [0.05], []])
+def test_none_stands_alone_where_asked(probs):
+    k, with_none, value = best_expected_f1(probs, none_alone=True)
+    assert with_none == (k == 0)
+    allowed = [_brute_expected_f1(probs, n, n == 0) for n in range(len(probs) + 1)]
+    assert value == pytest.approx(allowed[k]) == pytest.approx(max(allowed))
