@@ -1,12 +1,14 @@
 """Weighted influence and connected groups in graphs whose nodes are named by strings.
 
 Both repeat a join along the edges until nothing moves. Each pass is written to the shared work
-folder, which cuts the lineage; only counts and totals reach the session.
+folder, which cuts the lineage; only counts and totals reach the session. They are added up from the written
+tables: a session that has observed a query cannot be serialised any more, and the classifiers of
+MLlib that keep a training summary take their session along to the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureforge.session import run_path
@@ -36,15 +38,13 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
         received = (shares.join(current, shares["src"] == current["account"])
                     .groupBy("dst").agg(F.sum(F.col("influence") * F.col("share")).alias("received")))
         even = (1 - damping + damping * idle) / n
-        seen = Observation()
-        moved = current.join(received, F.col("account") == F.col("dst"), "left").select(
+        current.join(received, F.col("account") == F.col("dst"), "left").select(
             "account", "sends", F.col("influence").alias("before"),
-            (F.lit(even) + damping * F.coalesce("received", F.lit(0.0))).alias("influence"))
-        moved.observe(seen, F.max(F.abs(F.col("influence") / F.col("before") - 1)).alias("change"),
-                      F.sum(F.when(~F.col("sends"), F.col("influence")).otherwise(0.0)).alias("idle")).drop("before").write.parquet(
-            f"{folder}/pass-{step}")
+            (F.lit(even) + damping * F.coalesce("received", F.lit(0.0))).alias("influence")).write.parquet(f"{folder}/pass-{step}")
         current = spark.read.parquet(f"{folder}/pass-{step}")
-        idle, change, step = seen.get["idle"], seen.get["change"], step + 1
+        change, idle = current.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1)),
+                                   F.sum(F.when(~F.col("sends"), F.col("influence")).otherwise(0.0))).first()
+        current, step = current.drop("before"), step + 1
     return current.select("account", "influence")
 
 
@@ -64,14 +64,12 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
         lowest = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
         links = both.filter("other > node").join(lowest, "node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
         lowest = links.groupBy("high").agg(F.min("low").alias("least"))
-        seen = Observation()
         joined = links.join(lowest, "high")
         links = joined.select(F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"),
                               F.col("least").alias("low")).distinct()
-        links.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("high", "low")).alias("digest")).write.parquet(
-            f"{folder}/pass-{step}")
+        links.write.parquet(f"{folder}/pass-{step}")
         links = spark.read.parquet(f"{folder}/pass-{step}")
-        after, step = (seen.get["n"], seen.get["digest"]), step + 1
+        after, step = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first(), step + 1
         if after == before:
             return links.toDF("node", "root").unionAll(links.select("low", "low").distinct())
         before = after

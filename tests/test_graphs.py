@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from conftest import data_dir, duck, odd_dir
 from featureforge.operators.graphs import connected_groups, influence
@@ -61,3 +63,11 @@ def test_long_path_forms_one_group(spark):
 def test_no_edges(spark):
     assert influence(spark.createDataFrame([], "src string, dst string, weight long")).collect() == []
     assert connected_groups(spark.createDataFrame([], "a string, b string")).collect() == []
+
+
+def test_classifiers_still_score_after_graph_jobs(spark):
+    influence(spark.createDataFrame([("a", "b", 1), ("b", "a", 2)], "src string, dst string, weight int")).collect()
+    connected_groups(spark.createDataFrame([("a", "b"), ("b", "c")], "a string, b string")).collect()
+    rows = spark.createDataFrame([(Vectors.dense(float(i)), float(i > 4)) for i in range(10)], ["x", "label"])
+    scored = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.1).fit(rows).transform(rows)
+    assert [r["prediction"] for r in scored.collect()] == [r["label"] for r in rows.collect()]
