@@ -11,6 +11,7 @@ import pytest
 from conftest import compare_with_sql, data_dir, odd_dir
 from featureforge.plans import claim_models as CM
 from featureforge.plans import claims as C
+from featureforge.plans.posts import run_mention_influence
 
 SMALL = "sf0.001"
 
@@ -148,3 +149,9 @@ def test_hidden_layer_features_cover_every_policy(spark):
     assert sorted(out["id"]) == sorted(pol["id"])
     h = out[[c for c in out.columns if c.startswith("hidden_")]]
     assert h.shape[1] == 8 and ((h >= 0) & (h <= 1)).all().all()
+
+
+def test_stacked_model_runs_after_mention_influence(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], SMALL)
+    run_mention_influence(spark, folder).collect()
+    assert CM.run_stacked_claim_model(spark, folder).count() == C.align_scores(spark, folder).count()
