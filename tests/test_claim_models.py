@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from conftest import compare_with_sql, data_dir, odd_dir
+from featureforge.operators.neighbours import DIGITS, nearest_rows
 from featureforge.plans import claim_models as CM
 from featureforge.plans import claims as C
 from featureforge.plans.posts import run_mention_influence
@@ -155,3 +157,25 @@ def test_stacked_model_runs_after_mention_influence(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], SMALL)
     run_mention_influence(spark, folder).collect()
     assert CM.run_stacked_claim_model(spark, folder).count() == C.align_scores(spark, folder).count()
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-3, 1e20])
+def test_nearest_rows_are_exact_beyond_the_first_chunk(scale):
+    rng = np.random.default_rng(4)
+    queries, refs = (np.concatenate([rng.normal(size=(n, 3)), rng.integers(0, 3, (n, 3))]) * scale for n in (20, 3000))
+    rows, cols, dist = nearest_rows(queries, refs, 7)
+    every = np.round(((queries[:, None] - refs) ** 2).sum(axis=2), DIGITS)
+    expected = np.argsort(every, axis=1, kind="stable")[:, :7]
+    assert (cols.reshape(-1, 7) == expected).all()
+    assert (dist == every[rows, cols]).all()
+
+
+def test_nearest_rows_take_little_memory_for_a_large_block():
+    rng = np.random.default_rng(4)
+    queries, refs = rng.normal(size=(256, 33)), rng.normal(size=(30000, 33))
+    tracemalloc.start()
+    nearest_rows(queries, refs, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All differences at once would take 2 GB.
+    assert most < 100e6
