@@ -59,7 +59,7 @@ def run_none_order_model(spark: SparkSession, data_dir: str, trees: int = 60, de
     orders) and a headed CSV ``order_id,probability`` of the test orders.
     """
     folder = run_path(spark, "none_order_model")
-    orders, lines = B.distinct_orders(read_table(spark, data_dir, "baskets")), B.distinct_lines(read_table(spark, data_dir, "basket_lines"))
+    orders, lines = B.distinct_tables(read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "basket_lines"))
     order_features(orders, lines).write.parquet(f"{folder}/features")
     table = spark.read.parquet(f"{folder}/features")
     features = L.imputed_vector([c for c in table.columns if c not in KEYS])

@@ -27,8 +27,7 @@ h AS (SELECT DISTINCT l.order_id, l.product_id, po.user_id FROM basket_lines l J
 
 def _prior(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Distinct orders, and ``(order_id, product_id, user_id)`` of the prior ones."""
-    orders = B.distinct_orders(read_table(spark, data_dir, "baskets"))
-    lines = B.distinct_lines(read_table(spark, data_dir, "basket_lines"))
+    orders, lines = B.distinct_tables(read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "basket_lines"))
     return orders, B.history(orders, lines).select("order_id", "product_id", "user_id")
 
 

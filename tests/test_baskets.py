@@ -7,6 +7,7 @@ import itertools
 import pytest
 
 from conftest import compare_with_sql, data_dir, odd_dir
+from featureforge.operators import baskets as B
 from featureforge.operators.baskets import best_expected_f1
 from featureforge.plans import baskets as P
 
@@ -95,3 +96,14 @@ def test_none_stands_alone_where_asked(probs):
     assert with_none == (k == 0)
     allowed = [_brute_expected_f1(probs, n, n == 0) for n in range(len(probs) + 1)]
     assert value == pytest.approx(allowed[k]) == pytest.approx(max(allowed))
+
+
+def test_parts_of_the_order_history_grow_with_its_lines(spark, monkeypatch):
+    monkeypatch.setattr(B, "LINES_PER_TASK", 10)
+    for n in (200, 400):
+        orders = spark.range(n // 4).selectExpr("id AS order_id", "id % 7 AS user_id", "'prior' AS eval_set", "1 AS order_number",
+                                                "0 AS order_dow", "0 AS order_hour_of_day", "0.0 AS days_since_prior_order")
+        lines = spark.range(n).selectExpr("id div 4 AS order_id", "id AS product_id", "1 AS add_to_cart_order", "0 AS reordered")
+        history = B.history(*B.distinct_tables(orders.union(orders), lines))
+        assert history.count() == n
+        assert history.rdd.getNumPartitions() == n // 10
