@@ -8,6 +8,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import compare_with_sql, data_dir, odd_dir
 from featureforge.operators.neighbours import DIGITS, nearest_rows
@@ -179,3 +180,17 @@ def test_nearest_rows_take_little_memory_for_a_large_block():
     tracemalloc.stop()
     # All differences at once would take 2 GB.
     assert most < 100e6
+
+
+def test_stacked_model_aligns_the_scores_once(spark, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], SMALL)
+    aligned = C.align_scores(spark, folder).cache()
+    rows, seen = aligned.count(), spark.sparkContext.accumulator(0)
+
+    def counted(value: int) -> int:
+        seen.add(1)
+        return value
+
+    monkeypatch.setattr(CM, "align_scores", lambda *_: aligned.withColumn("id", F.udf(counted, "long")("id")))
+    assert CM.run_stacked_claim_model(spark, folder).count() == rows
+    assert seen.value == rows
