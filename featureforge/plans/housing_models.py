@@ -1,8 +1,8 @@
 """Housing-price model jobs on Spark MLlib: L1 feature selection, cross-validated price model,
 model-based imputation and the whole prediction job.
 
-Fitting is distributed by MLlib; the driver only sees coefficients and one metric row per fit.
-Independent fits (folds, validation and final model) are submitted from driver threads.
+Boosted trees come from ``operators.boosting``, which grows the models of all folds in the same passes,
+other estimators from MLlib. The driver only sees sums per bin, coefficients and one metric row per fit.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureforge.operators import boosting
 from featureforge.operators import imputation as I
 from featureforge.operators import learners as L
 from featureforge.operators import metrics as M
@@ -24,6 +25,8 @@ from featureforge.session import work_path
 from featureforge.sources.tables import MACRO_INDICATORS, read_table, table_path
 
 CV_FOLDS = 5
+TREE_DEPTH = 5
+LEARNING_RATE = 0.1
 # Columns filled by model_based_impute, in the order they are filled.
 IMPUTE_ORDER = ["num_room", "build_year", "max_floor", "kitch_sq", "life_sq", "state", "material"]
 WHOLE_NUMBER_COLS = {"num_room", "build_year", "max_floor", "state", "material"}
@@ -67,30 +70,26 @@ def house_price_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
     return d, cols
 
 
-def _price_model(cols: list[str], seed: int, rounds: int = 60):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.regression import GBTRegressor
+def _price_models(rows: DataFrame, cols: list[str], held_out: list[int], rounds: int) -> list[boosting.BoostedModel]:
+    """Boosted trees for ``ly``, one model per held-out fold, all grown in the same passes over ``rows``.
 
-    return Pipeline(stages=L.imputed_vector(cols) + [
-        GBTRegressor(featuresCol="x", labelCol="ly", maxIter=rounds, maxDepth=5, stepSize=0.1, seed=seed)])
+    Missing features have a bin of their own.
+    """
+    fits = [boosting.Fit(TREE_DEPTH, LEARNING_RATE, k, squared=True) for k in held_out]
+    return [model for model, _ in boosting.boosted_models(rows, cols, fits, rounds, "ly")]
 
 
-def run_house_price_cv(spark: SparkSession, data_dir: str, seed: int = 5, parallelism: int = CV_FOLDS) -> DataFrame:
+def run_house_price_cv(spark: SparkSession, data_dir: str, rounds: int = 60) -> DataFrame:
     """RMSLE of a boosted-tree price model on each of five contiguous id folds, with mean and std."""
     d, cols = house_price_frame(spark, data_dir)
     folded = S.contiguous_kfold(d, ["id"], CV_FOLDS).withColumn("ly", F.log1p("y")).persist(
         StorageLevel.MEMORY_AND_DISK)
-
-    def fold_job(k: int) -> DataFrame:
-        model = _price_model(cols, seed).fit(folded.filter(F.col("fold") != k))
-        pred = model.transform(folded.filter(F.col("fold") == k)).select(
-            F.lit(k).alias("fold"), "y", F.expm1("prediction").alias("p"))
-        # One metric row per fold, gathered so the fold's fit can be released.
-        return spark.createDataFrame(M.rmsle(pred, "y", "p", ["fold"]).collect(), "fold int, rows long, rmsle double")
-
-    per = L.union_all(L.fit_in_parallel([lambda k=k: fold_job(k) for k in range(CV_FOLDS)], parallelism))
+    models = _price_models(folded, cols, list(range(CV_FOLDS)), rounds)
+    pred = L.union_all([model.predict(folded.filter(F.col("fold") == k), ["fold", "y"]) for k, model in enumerate(models)])
+    # One metric row per fold, gathered so the folds can be released.
+    per = spark.createDataFrame(M.rmsle(pred.withColumn("p", F.expm1("prediction")), "y", "p", ["fold"]).collect(),
+                                "fold int, rows long, rmsle double")
     folded.unpersist()
-    per = per.select(F.col("fold").cast("int"), F.col("rows").cast("long"), "rmsle")
     summary = per.agg(F.lit(-1).alias("fold"), F.sum("rows").cast("long").alias("rows"),
                       F.avg("rmsle").alias("rmsle"), F.stddev_samp("rmsle").alias("std"))
     return per.withColumn("std", F.lit(None).cast("double")).unionByName(summary)
@@ -164,7 +163,7 @@ def prediction_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return out, cols
 
 
-def run_house_price_prediction(spark: SparkSession, data_dir: str, seed: int = 9, rounds: int = 80) -> DataFrame:
+def run_house_price_prediction(spark: SparkSession, data_dir: str, rounds: int = 80) -> DataFrame:
     """Predicted price of every unsold dwelling, published as a headed CSV (id,price_doc).
 
     The model is a boosted-tree regression of ln(1 + price) fitted on all labelled sales. Its
@@ -174,29 +173,20 @@ def run_house_price_prediction(spark: SparkSession, data_dir: str, seed: int = 9
     feats, cols = prediction_features(spark, data_dir)
     raw = read_table(spark, data_dir, "dwellings", ["id", "price_doc"])
     d = feats.join(raw, "id").withColumn("ly", F.log1p("price_doc")).persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = d.filter(F.col("price_doc").isNotNull())
-    pos, n = row_positions(labelled.select("id", "sale_date"), ["sale_date", "id"])
-    cut = int(0.8 * n)
-    split = pos.select("id", (F.col("position") <= cut).alias("_train"))
-    part = labelled.join(split, "id")
+    placed, n = row_positions(d.filter(F.col("price_doc").isNotNull()), ["sale_date", "id"])
+    labelled = placed.withColumn("fold", (F.col("position") > int(0.8 * n)).cast("int"))
     run = uuid.uuid4().hex[:12]
     out_dir = work_path(spark, "house_price_prediction", L.input_fingerprint(
-        spark, [table_path(data_dir, "dwellings"), table_path(data_dir, "macro_daily")], f"hpp:{seed}:{rounds}"))
-
-    def validation() -> None:
-        model = _price_model(cols, seed, rounds).fit(part.filter("_train"))
-        pred = model.transform(part.filter(~F.col("_train"))).select(
-            "price_doc", F.expm1("prediction").alias("p"))
-        M.rmsle(pred, "price_doc", "p").write.mode("overwrite").parquet(f"{out_dir}/validation-{run}")
+        spark, [table_path(data_dir, "dwellings"), table_path(data_dir, "macro_daily")], f"hpp-trees:{rounds}"))
 
-    def final():
-        return _price_model(cols, seed, rounds).fit(labelled)
+    # The later sales are fold 1; no sale is in fold -1, so the second model learns from all.
+    early, model = _price_models(labelled, cols, [1, -1], rounds)
+    pred = early.predict(labelled.filter("fold = 1"), ["price_doc"]).withColumn("p", F.expm1("prediction"))
+    M.rmsle(pred, "price_doc", "p").write.mode("overwrite").parquet(f"{out_dir}/validation-{run}")
 
-    _, model = L.fit_in_parallel([validation, final], 2)
-    test = d.filter(F.col("price_doc").isNull())
     price = F.expm1("prediction")
     ok = F.when(~F.isnan(price) & (price > 1.0) & (price < F.lit(float("inf"))), price).otherwise(F.lit(1.0))
-    sub = model.transform(test).select(F.col("id").cast("long"), ok.alias("price_doc"))
+    sub = model.predict(d.filter(F.col("price_doc").isNull()), ["id"]).select(F.col("id").cast("long"), ok.alias("price_doc"))
     path = publish_csv(spark, sub, out_dir)
     d.unpersist()
     return spark.read.schema("id bigint, price_doc double").option("header", "true").csv(path)
