@@ -58,3 +58,14 @@ def test_prediction_covers_every_unsold_dwelling(spark):
     raw = pd.read_parquet(os.path.join(folder, "dwellings.parquet"))
     assert sorted(out["id"]) == sorted(raw.loc[raw["price_doc"].isna(), "id"])
     assert (out["price_doc"] > 0).all() and np.isfinite(out["price_doc"]).all()
+
+
+def test_prediction_starts_few_jobs_however_many_trees_it_grows(spark):
+    def last_job() -> int:
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+
+    spark.range(1).rdd.count()
+    before = last_job()
+    HM.run_house_price_prediction(spark, _folder(), rounds=60)
+    spark.range(1).rdd.count()
+    assert last_job() - before < 150
