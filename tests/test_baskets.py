@@ -107,3 +107,8 @@ def test_parts_of_the_order_history_grow_with_its_lines(spark, monkeypatch):
         history = B.history(*B.distinct_tables(orders.union(orders), lines))
         assert history.count() == n
         assert history.rdd.getNumPartitions() == n // 10
+
+
+def test_parts_stay_few_enough_to_be_dealt_out_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(B, "LINES_PER_TASK", 10)
+    assert [B.order_parts(spark.range(lines)) for lines in (1500, 5000, 40000)] == [150, 200, 1000]
